@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from adpulse.functions.text import join_parts
 from adpulse.functions.timefn import whole_seconds_between
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+_EPOCH_TEXT = "1970-01-01 00:00:00"
 
 
 def repair_targeting_criteria(ad_events: DataFrame) -> DataFrame:
@@ -107,7 +107,7 @@ def late_event_audit(ad_events: DataFrame, watermark_seconds: int = 7200) -> Dat
     row's own bucket from a range window within the bucket.
     """
     rows = ad_events.where(F.col("event_time").isNotNull())
-    arr = F.timestamp_diff("MICROSECOND", _EPOCH, F.col("received_at"))
+    arr = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_TEXT).cast("timestamp_ntz"), F.col("received_at"))
     rows = rows.withColumn("_arr", arr).withColumn("_bkt", F.floor(F.col("_arr") / F.lit(60_000_000)))
     buckets = rows.groupBy("_bkt").agg(F.max("event_time").alias("_bmax"))
     wb = Window.orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
