@@ -187,6 +187,10 @@ def advertiser_campaign_rollup(spark: SparkSession, root: str) -> DataFrame:
     return analytics.advertiser_campaign_rollup(_wh(spark, root))
 
 
+def campaign_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.campaign_audience_overlap(_wh(spark, root))
+
+
 def targeting_match_ctr(spark: SparkSession, root: str) -> DataFrame:
     return analytics.targeting_match_ctr(_wh(spark, root))
 

@@ -250,3 +250,46 @@ def erase_users_cascade(wh: Warehouse, min_age: int = 13) -> tuple[DataFrame, Da
     users = wh.users.join(erased, "user_id", "left_anti")
     interests = wh.user_interests.join(erased, "user_id", "left_anti")
     return users, interests
+
+
+def campaign_audience_overlap(wh: Warehouse) -> DataFrame:
+    """Shared and combined audiences of every pair of same-advertiser campaigns.
+
+    Each (advertiser, user) is reduced to the sorted set of that advertiser's
+    campaigns the user saw, and users are counted per distinct set first.
+    Only then are campaign pairs expanded, once per distinct set rather than
+    once per user, so a heavy user or a hot advertiser adds a count, not rows;
+    a set never holds more campaigns than its advertiser owns.
+    """
+    reach = (
+        wh.ad_events.select("campaign_id", "user_id").distinct()
+        .join(wh.campaigns.select("campaign_id", "advertiser_id"), "campaign_id")
+    )
+    audience = reach.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("audience"))
+    sets = (
+        reach.groupBy("advertiser_id", "user_id")
+        .agg(F.array_sort(F.collect_list("campaign_id")).alias("cs"))
+        .where(F.size("cs") > 1)
+        .groupBy("advertiser_id", "cs")
+        .agg(F.count(F.lit(1)).alias("users"))
+    )
+    pairs = sets.select(
+        "advertiser_id", "users", F.posexplode("cs").alias("i", "campaign_a"), "cs"
+    ).select(
+        "advertiser_id", "users", "campaign_a",
+        F.explode(F.slice("cs", F.col("i") + 2, F.size("cs"))).alias("campaign_b"),
+    )
+    shared = pairs.groupBy("advertiser_id", "campaign_a", "campaign_b").agg(
+        F.sum("users").cast("bigint").alias("shared_users")
+    )
+    a = audience.select(F.col("campaign_id").alias("campaign_a"), F.col("audience").alias("n_a"))
+    b = audience.select(F.col("campaign_id").alias("campaign_b"), F.col("audience").alias("n_b"))
+    union = F.col("n_a") + F.col("n_b") - F.col("shared_users")
+    return shared.join(a, "campaign_a").join(b, "campaign_b").select(
+        F.col("advertiser_id").cast("int"),
+        F.col("campaign_a").cast("int"),
+        F.col("campaign_b").cast("int"),
+        "shared_users",
+        union.cast("bigint").alias("union_users"),
+        (F.col("shared_users") / union).cast("double").alias("jaccard"),
+    )
