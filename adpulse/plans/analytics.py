@@ -293,3 +293,23 @@ def campaign_audience_overlap(wh: Warehouse) -> DataFrame:
         union.cast("bigint").alias("union_users"),
         (F.col("shared_users") / union).cast("double").alias("jaccard"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the stored ad_events and campaigns tables:
+# the audience overlap by direct pairing of users, without pre-aggregation.
+CAMPAIGN_AUDIENCE_OVERLAP_SQL = """
+WITH reach AS (
+  SELECT DISTINCT e.campaign_id, e.user_id, c.advertiser_id
+  FROM ad_events e JOIN campaigns c USING (campaign_id)
+), size AS (SELECT campaign_id, count(*) AS n FROM reach GROUP BY campaign_id),
+shared AS (
+  SELECT a.advertiser_id, a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, count(*) AS shared_users
+  FROM reach a JOIN reach b
+    ON a.advertiser_id = b.advertiser_id AND a.user_id = b.user_id AND a.campaign_id < b.campaign_id
+  GROUP BY ALL
+)
+SELECT s.advertiser_id, s.campaign_a, s.campaign_b, s.shared_users,
+       sa.n + sb.n - s.shared_users AS union_users,
+       s.shared_users / (sa.n + sb.n - s.shared_users) AS jaccard
+FROM shared s JOIN size sa ON sa.campaign_id = s.campaign_a JOIN size sb ON sb.campaign_id = s.campaign_b
+"""

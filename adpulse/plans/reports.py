@@ -156,3 +156,37 @@ def report_bundle(wh: Warehouse, out_dir: str) -> DataFrame:
         fn(wh).write.mode("overwrite").option("header", True).csv(path)
         counts.append((name, spark.read.option("header", True).csv(path).count()))
     return spark.createDataFrame(counts, "report_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB dialect) over the stored tables ad_events, clicks and
+# campaigns, stating what the pair-counting reports return.  Cost ratios are
+# rounded half away from zero in exact integer arithmetic on cents (costs are
+# never negative).
+CAMPAIGN_CTR_SQL = """
+SELECT e.campaign_id, c.campaign_name,
+       count(*) AS impressions, count(k.event_id) AS clicks,
+       round(count(k.event_id)::DECIMAL(24,2) / count(*), 4)::DOUBLE AS ctr
+FROM ad_events e LEFT JOIN clicks k ON k.event_id = e.event_id
+JOIN campaigns c ON c.campaign_id = e.campaign_id
+GROUP BY e.campaign_id, c.campaign_name
+"""
+
+CAMPAIGN_CPC_CPM_SQL = """
+SELECT e.campaign_id, c.campaign_name,
+       ((2 * cents * 100 + clicks) // nullif(2 * clicks, 0) / 10000)::DOUBLE AS avg_cpc,
+       ((2 * cents * 100000 + n) // (2 * n) / 10000)::DOUBLE AS avg_cpm
+FROM (
+  SELECT e.campaign_id, count(*)::HUGEINT AS n, count(k.event_id)::HUGEINT AS clicks,
+         sum((e.ad_cost * 100)::HUGEINT) AS cents
+  FROM ad_events e LEFT JOIN clicks k ON k.event_id = e.event_id
+  GROUP BY e.campaign_id
+) e
+JOIN campaigns c ON c.campaign_id = e.campaign_id
+"""
+
+DEVICE_CTR_SQL = """
+SELECT e.device, count(*) AS impressions, count(k.event_id) AS clicks,
+       round(count(k.event_id)::DECIMAL(24,2) / count(*), 4)::DOUBLE AS ctr
+FROM ad_events e LEFT JOIN clicks k ON k.event_id = e.event_id
+GROUP BY e.device
+"""
