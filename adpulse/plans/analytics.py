@@ -300,7 +300,7 @@ def campaign_audience_overlap(wh: Warehouse) -> DataFrame:
 CAMPAIGN_AUDIENCE_OVERLAP_SQL = """
 WITH reach AS (
   SELECT DISTINCT e.campaign_id, e.user_id, c.advertiser_id
-  FROM ad_events e JOIN campaigns c USING (campaign_id)
+  FROM stored_ad_events e JOIN stored_campaigns c USING (campaign_id)
 ), size AS (SELECT campaign_id, count(*) AS n FROM reach GROUP BY campaign_id),
 shared AS (
   SELECT a.advertiser_id, a.campaign_id AS campaign_a, b.campaign_id AS campaign_b, count(*) AS shared_users
@@ -313,3 +313,13 @@ SELECT s.advertiser_id, s.campaign_a, s.campaign_b, s.shared_users,
        s.shared_users / (sa.n + sb.n - s.shared_users) AS jaccard
 FROM shared s JOIN size sa ON sa.campaign_id = s.campaign_a JOIN size sb ON sb.campaign_id = s.campaign_b
 """
+
+# Reference SQL (DuckDB dialect) over the stored tables: daily delivery figures,
+# each impression counted once however many click rows it has.
+CAMPAIGN_DAILY_PERFORMANCE_SQL = """
+SELECT campaign_id, event_time::DATE AS event_date, count(*) AS impressions,
+       count(*) FILTER (WHERE event_id IN (SELECT event_id FROM stored_clicks)) AS clicked,
+       sum(ad_cost)::DECIMAL(18,2) AS spend, coalesce(sum(ad_revenue), 0)::DECIMAL(18,2) AS revenue
+FROM stored_ad_events
+GROUP BY campaign_id, event_time::DATE
+"""

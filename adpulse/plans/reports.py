@@ -166,8 +166,8 @@ CAMPAIGN_CTR_SQL = """
 SELECT e.campaign_id, c.campaign_name,
        count(*) AS impressions, count(k.event_id) AS clicks,
        round(count(k.event_id)::DECIMAL(24,2) / count(*), 4)::DOUBLE AS ctr
-FROM ad_events e LEFT JOIN clicks k ON k.event_id = e.event_id
-JOIN campaigns c ON c.campaign_id = e.campaign_id
+FROM stored_ad_events e LEFT JOIN stored_clicks k ON k.event_id = e.event_id
+JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
 GROUP BY e.campaign_id, c.campaign_name
 """
 
@@ -178,15 +178,69 @@ SELECT e.campaign_id, c.campaign_name,
 FROM (
   SELECT e.campaign_id, count(*)::HUGEINT AS n, count(k.event_id)::HUGEINT AS clicks,
          sum((e.ad_cost * 100)::HUGEINT) AS cents
-  FROM ad_events e LEFT JOIN clicks k ON k.event_id = e.event_id
+  FROM stored_ad_events e LEFT JOIN stored_clicks k ON k.event_id = e.event_id
   GROUP BY e.campaign_id
 ) e
-JOIN campaigns c ON c.campaign_id = e.campaign_id
+JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
 """
 
 DEVICE_CTR_SQL = """
 SELECT e.device, count(*) AS impressions, count(k.event_id) AS clicks,
        round(count(k.event_id)::DECIMAL(24,2) / count(*), 4)::DOUBLE AS ctr
-FROM ad_events e LEFT JOIN clicks k ON k.event_id = e.event_id
+FROM stored_ad_events e LEFT JOIN stored_clicks k ON k.event_id = e.event_id
 GROUP BY e.device
 """
+
+TOP_CAMPAIGNS_BY_CTR_SQL = f"""
+SELECT * FROM ({CAMPAIGN_CTR_SQL}) ORDER BY ctr DESC, campaign_id LIMIT 5
+"""
+
+CTR_IN_DATE_RANGE_SQL = """
+SELECT e.campaign_id, c.campaign_name,
+       count(*) AS impressions, count(k.event_id) AS clicks,
+       round(count(k.event_id)::DECIMAL(24,2) / count(*), 4)::DOUBLE AS ctr
+FROM stored_ad_events e LEFT JOIN stored_clicks k ON k.event_id = e.event_id
+JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+WHERE e.event_time BETWEEN TIMESTAMP '2024-03-10 00:00:00' AND TIMESTAMP '2024-03-20 00:00:00'
+GROUP BY e.campaign_id, c.campaign_name
+"""
+
+TOP_ADVERTISERS_BY_SPEND_SQL = """
+SELECT c.advertiser_id, a.advertiser_name,
+       round(sum(e.ad_cost), 2)::DECIMAL(18,2) AS total_spent,
+       count(*) AS impressions, count(k.event_id) AS clicks
+FROM stored_ad_events e LEFT JOIN stored_clicks k ON k.event_id = e.event_id
+JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+JOIN stored_advertisers a ON a.advertiser_id = c.advertiser_id
+GROUP BY c.advertiser_id, a.advertiser_name
+ORDER BY total_spent DESC, c.advertiser_id
+LIMIT 10
+"""
+
+TOP_LOCATIONS_BY_REVENUE_SQL = """
+SELECT min(location) AS location, round(sum(ad_revenue), 2)::DECIMAL(18,2) AS total_revenue
+FROM stored_ad_events
+GROUP BY lower(strip_accents(location))
+ORDER BY total_revenue DESC NULLS LAST, location
+LIMIT 10
+"""
+
+TOP_USERS_BY_CLICKS_SQL = """
+SELECT u.user_id, u.age, u.gender, u.location, count(*) AS clicks
+FROM stored_ad_events e JOIN stored_clicks k ON k.event_id = e.event_id
+JOIN stored_users u ON u.user_id = e.user_id
+GROUP BY u.user_id, u.age, u.gender, u.location
+ORDER BY clicks DESC, u.user_id
+LIMIT 10
+"""
+
+CAMPAIGNS_NEAR_BUDGET_LIMIT_SQL = """
+SELECT campaign_id, campaign_name, budget, remaining_budget,
+       (sign(spent) * sign(total)
+        * ((2 * abs(spent) * 10000 + abs(total)) // (2 * abs(total))) / 100)::DOUBLE AS percent_spent
+FROM (
+  SELECT *, ((budget - remaining_budget) * 100)::HUGEINT AS spent, (budget * 100)::HUGEINT AS total
+  FROM stored_campaigns
+)
+WHERE (total > 0 AND spent * 10 > total * 8) OR (total < 0 AND spent * 10 < total * 8)
+"""

@@ -314,3 +314,103 @@ def rejected_rows(ad_events: DataFrame, campaigns: DataFrame, users: DataFrame)
         .unionByName(user_rejects(users))
         .unionByName(impression_rejects(ad_events, campaigns, camp, usr))
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw inputs ad_events, campaigns and
+# users: the six validated tables as common table expressions named
+# stored_<table>.  Report SQL is stated over these names, so a report's
+# reference is this prefix followed by ``SELECT * FROM (<report SQL>)``.
+# Name grouping uses lower-cased, accent-stripped text, which agrees with the
+# root collation at primary strength on the names and places of the inputs.
+STORED_TABLES_SQL = """
+WITH stored_advertisers AS (
+  SELECT (row_number() OVER (ORDER BY first_line))::INT AS advertiser_id, advertiser_name
+  FROM (
+    SELECT min(line_no) AS first_line, arg_min(advertiser_name, line_no) AS advertiser_name
+    FROM campaigns
+    WHERE advertiser_name IS NOT NULL AND length(advertiser_name) <= 100
+    GROUP BY lower(strip_accents(advertiser_name))
+  )
+),
+stored_campaigns AS (
+  SELECT campaign_id::INT AS campaign_id, advertiser_id, campaign_name, start_date, end_date,
+         targeting_criteria, ad_slot_size, budget::DECIMAL(12,2) AS budget,
+         remaining_budget::DECIMAL(12,2) AS remaining_budget
+  FROM (
+    SELECT c.*, a.advertiser_id, row_number() OVER (PARTITION BY c.campaign_id ORDER BY c.line_no) AS rn
+    FROM campaigns c
+    JOIN stored_advertisers a
+      ON lower(strip_accents(a.advertiser_name)) = lower(strip_accents(c.advertiser_name))
+    WHERE c.campaign_id BETWEEN -2147483648 AND 2147483647
+      AND c.campaign_name IS NOT NULL AND length(c.campaign_name) <= 200
+      AND c.start_date IS NOT NULL AND c.end_date IS NOT NULL AND c.targeting_criteria IS NOT NULL
+      AND c.ad_slot_size IS NOT NULL AND length(c.ad_slot_size) <= 20
+      AND abs(c.budget) < 10000000000 AND abs(c.remaining_budget) < 10000000000
+  )
+  WHERE rn = 1
+),
+stored_users AS (
+  SELECT user_id, age,
+         CASE lower(gender) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' ELSE 'Non-Binary' END AS gender,
+         location, signup_date
+  FROM (
+    SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY line_no) AS rn
+    FROM users
+    WHERE user_id IS NOT NULL AND age IS NOT NULL AND signup_date IS NOT NULL
+      AND lower(gender) IN ('male', 'female', 'non-binary')
+      AND location IS NOT NULL AND length(location) <= 50
+  )
+  WHERE rn = 1
+),
+stored_user_interests AS (
+  SELECT user_id, arg_min(interest, struct_pack(l := line_no, p := pos)) AS interest
+  FROM (
+    SELECT user_id, line_no, pos,
+           regexp_replace(parts[pos], '^[\\s\\pZ\\x0B\\x85]+|[\\s\\pZ\\x0B\\x85]+$', '', 'g') AS interest
+    FROM (
+      SELECT user_id, line_no, parts, unnest(range(1, len(parts) + 1)) AS pos
+      FROM (SELECT user_id, line_no, string_split(interests, ',') AS parts FROM users
+            WHERE user_id IN (SELECT user_id FROM stored_users))
+    )
+  )
+  WHERE interest <> '' AND interest <> 'nan' AND length(interest) <= 50
+  GROUP BY user_id, lower(strip_accents(interest))
+),
+resolved_names AS (
+  SELECT campaign_name, arg_max(campaign_id, line_no) AS resolved_id
+  FROM campaigns WHERE campaign_name IS NOT NULL GROUP BY campaign_name
+),
+stored_ad_events AS (
+  SELECT event_id, campaign_id, user_id, device, location, event_time, bid_amount, ad_cost, ad_revenue
+  FROM (
+    SELECT e.event_id, m.resolved_id::INT AS campaign_id, e.user_id,
+           CASE lower(e.device) WHEN 'mobile' THEN 'Mobile' WHEN 'desktop' THEN 'Desktop' ELSE 'Tablet' END AS device,
+           e.location,
+           date_trunc('second', e.event_time)
+             + CASE WHEN microsecond(e.event_time) % 1000000 >= 500000 THEN INTERVAL 1 SECOND
+                    ELSE INTERVAL 0 SECOND END AS event_time,
+           e.bid_amount::DECIMAL(8,2) AS bid_amount, e.ad_cost::DECIMAL(8,2) AS ad_cost,
+           e.ad_revenue::DECIMAL(8,2) AS ad_revenue,
+           row_number() OVER (PARTITION BY e.event_id ORDER BY e.received_at) AS rn
+    FROM ad_events e JOIN resolved_names m ON m.campaign_name = e.campaign_name
+    WHERE m.resolved_id IN (SELECT campaign_id FROM stored_campaigns)
+      AND e.user_id IN (SELECT user_id FROM stored_users)
+      AND length(e.event_id) <= 36
+      AND lower(e.device) IN ('mobile', 'desktop', 'tablet')
+      AND e.location IS NOT NULL AND length(e.location) <= 50
+      AND e.event_time IS NOT NULL
+      AND abs(e.bid_amount) < 1000000 AND abs(e.ad_cost) < 1000000
+      AND (e.ad_revenue IS NULL OR abs(e.ad_revenue) < 1000000)
+  )
+  WHERE rn = 1
+),
+stored_clicks AS (
+  SELECT e.event_id,
+         date_trunc('second', e.click_time)
+           + CASE WHEN microsecond(e.click_time) % 1000000 >= 500000 THEN INTERVAL 1 SECOND
+                  ELSE INTERVAL 0 SECOND END AS click_timestamp
+  FROM ad_events e JOIN resolved_names m ON m.campaign_name = e.campaign_name
+  WHERE e.was_clicked AND e.click_time IS NOT NULL AND m.resolved_id IS NOT NULL
+    AND e.event_id IN (SELECT event_id FROM stored_ad_events)
+)
+"""

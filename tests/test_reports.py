@@ -21,7 +21,7 @@ def stored(spark, data_root):
         getattr(wh, name).write.parquet(os.path.join(folder, name))
     con = duckdb.connect()
     for name in ("ad_events", "clicks", "campaigns"):
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
+        con.execute(f"CREATE VIEW stored_{name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
     stored_wh = build_warehouse(raw.ad_events, raw.campaigns, raw.users)
     for name in ("ad_events", "clicks", "campaigns"):
         setattr(stored_wh, name, spark.read.parquet(os.path.join(folder, name)))
