@@ -323,3 +323,74 @@ SELECT campaign_id, event_time::DATE AS event_date, count(*) AS impressions,
 FROM stored_ad_events
 GROUP BY campaign_id, event_time::DATE
 """
+
+# Reference SQL (DuckDB dialect) over the stored tables for the per-campaign,
+# per-advertiser and per-user checks above.
+ADVERTISER_ROAS_SQL = """
+SELECT c.advertiser_id, a.advertiser_name, sum(e.ad_cost)::DECIMAL(18,2) AS spend,
+       coalesce(sum(e.ad_revenue), 0)::DECIMAL(18,2) AS revenue,
+       CASE WHEN sum(e.ad_cost) <> 0 THEN coalesce(sum(e.ad_revenue), 0)::DOUBLE / sum(e.ad_cost)::DOUBLE END AS roas
+FROM stored_ad_events e JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+JOIN stored_advertisers a ON a.advertiser_id = c.advertiser_id
+GROUP BY c.advertiser_id, a.advertiser_name
+"""
+
+BUDGET_OVERSPEND_SQL = """
+SELECT c.campaign_id, c.budget, s.spend, (s.spend - c.budget)::DECIMAL(19,2) AS overspend
+FROM stored_campaigns c
+JOIN (SELECT campaign_id, sum(ad_cost)::DECIMAL(18,2) AS spend FROM stored_ad_events GROUP BY campaign_id) s
+  ON s.campaign_id = c.campaign_id
+WHERE s.spend > c.budget
+"""
+
+DEVICE_SWITCHING_USERS_SQL = """
+SELECT user_id, list_sort(list(DISTINCT device)) AS devices, count(*) AS impressions
+FROM stored_ad_events GROUP BY user_id HAVING count(DISTINCT device) >= 2
+"""
+
+EVENTS_OUTSIDE_FLIGHT_SQL = """
+SELECT e.event_id, e.campaign_id, e.event_time, c.start_date, c.end_date,
+       CASE WHEN e.event_time::DATE > c.end_date THEN 'after' ELSE 'before' END AS side
+FROM stored_ad_events e JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+WHERE e.event_time::DATE < c.start_date OR e.event_time::DATE > c.end_date
+"""
+
+LOCATION_MISMATCH_SQL = """
+SELECT e.campaign_id, count(*) AS impressions,
+       count(*) FILTER (WHERE lower(strip_accents(e.location)) <> lower(strip_accents(u.location))) AS away,
+       (count(*) FILTER (WHERE lower(strip_accents(e.location)) <> lower(strip_accents(u.location))))::DOUBLE
+         / count(*) AS away_share
+FROM stored_ad_events e JOIN stored_users u ON u.user_id = e.user_id
+GROUP BY e.campaign_id
+"""
+
+FREQUENCY_OVER_CAP_SQL = """
+SELECT user_id, campaign_id, event_time::DATE AS event_date, count(*) AS impressions,
+       min(event_time) AS first_time, max(event_time) AS last_time
+FROM stored_ad_events GROUP BY user_id, campaign_id, event_time::DATE HAVING count(*) > 10
+"""
+
+DEMOGRAPHIC_CTR_SQL = """
+SELECT age_band, gender, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicked,
+       (count(*) FILTER (WHERE clicked))::DOUBLE / count(*) AS ctr
+FROM (
+  SELECT CASE WHEN u.age < 13 THEN 'other' WHEN u.age <= 17 THEN '13-17' WHEN u.age <= 24 THEN '18-24'
+              WHEN u.age <= 34 THEN '25-34' WHEN u.age <= 44 THEN '35-44' WHEN u.age <= 54 THEN '45-54'
+              WHEN u.age <= 64 THEN '55-64' ELSE '65+' END AS age_band,
+         u.gender, e.event_id IN (SELECT event_id FROM stored_clicks) AS clicked
+  FROM stored_ad_events e JOIN stored_users u ON u.user_id = e.user_id
+)
+GROUP BY age_band, gender
+"""
+
+CLICK_LATENCY_SQL = """
+SELECT campaign_id, count(*) AS clicks, min(latency) AS min_seconds,
+       min(latency) FILTER (WHERE pos = (n + 1) // 2) AS median_seconds, max(latency) AS max_seconds
+FROM (
+  SELECT e.campaign_id, (epoch(k.click_timestamp) - epoch(e.event_time))::BIGINT AS latency,
+         row_number() OVER (PARTITION BY e.campaign_id ORDER BY epoch(k.click_timestamp) - epoch(e.event_time)) AS pos,
+         count(*) OVER (PARTITION BY e.campaign_id) AS n
+  FROM stored_clicks k JOIN stored_ad_events e ON e.event_id = k.event_id
+)
+GROUP BY campaign_id
+"""

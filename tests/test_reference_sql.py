@@ -54,6 +54,14 @@ def test_clicks_as_a_multiset(both):
     (reports.campaigns_near_budget_limit, reports.CAMPAIGNS_NEAR_BUDGET_LIMIT_SQL, ["campaign_id"]),
     (reports.ctr_in_date_range, reports.CTR_IN_DATE_RANGE_SQL, ["campaign_id"]),
     (analytics.campaign_daily_performance, analytics.CAMPAIGN_DAILY_PERFORMANCE_SQL, ["campaign_id", "event_date"]),
+    (analytics.advertiser_roas, analytics.ADVERTISER_ROAS_SQL, ["advertiser_id"]),
+    (analytics.budget_overspend, analytics.BUDGET_OVERSPEND_SQL, ["campaign_id"]),
+    (analytics.device_switching_users, analytics.DEVICE_SWITCHING_USERS_SQL, ["user_id"]),
+    (analytics.events_outside_flight, analytics.EVENTS_OUTSIDE_FLIGHT_SQL, ["event_id"]),
+    (analytics.location_mismatch, analytics.LOCATION_MISMATCH_SQL, ["campaign_id"]),
+    (analytics.frequency_over_cap, analytics.FREQUENCY_OVER_CAP_SQL, ["user_id", "campaign_id", "event_date"]),
+    (analytics.demographic_ctr, analytics.DEMOGRAPHIC_CTR_SQL, ["age_band", "gender"]),
+    (analytics.click_latency, analytics.CLICK_LATENCY_SQL, ["campaign_id"]),
 ])
 def test_report(both, fn, sql, key):
     wh, con = both
