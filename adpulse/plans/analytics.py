@@ -394,3 +394,125 @@ FROM (
 )
 GROUP BY campaign_id
 """
+
+SIGNUP_COHORT_ACTIVITY_SQL = """
+WITH activity AS (
+  SELECT user_id, count(*) AS impressions,
+         count(*) FILTER (WHERE event_id IN (SELECT event_id FROM stored_clicks)) AS clicked
+  FROM stored_ad_events GROUP BY user_id
+)
+SELECT date_trunc('month', u.signup_date)::DATE AS cohort_month, count(*) AS users,
+       count(a.user_id) AS active_users, coalesce(sum(a.impressions), 0)::BIGINT AS impressions,
+       coalesce(sum(a.clicked), 0)::BIGINT AS clicked
+FROM stored_users u LEFT JOIN activity a ON a.user_id = u.user_id
+GROUP BY date_trunc('month', u.signup_date)::DATE
+"""
+
+INTEREST_CTR_SQL = """
+WITH holders AS (
+  SELECT DISTINCT user_id, lower(strip_accents(interest)) AS k FROM stored_user_interests
+), activity AS (
+  SELECT user_id, count(*) AS impressions,
+         count(*) FILTER (WHERE event_id IN (SELECT event_id FROM stored_clicks)) AS clicked
+  FROM stored_ad_events GROUP BY user_id
+), spelling AS (
+  SELECT lower(strip_accents(interest)) AS k, min(interest) AS interest, count(DISTINCT user_id) AS users
+  FROM stored_user_interests GROUP BY 1
+)
+SELECT s.interest, s.users, sum(a.impressions)::BIGINT AS impressions, sum(a.clicked)::BIGINT AS clicked,
+       sum(a.clicked)::DOUBLE / sum(a.impressions)::DOUBLE AS ctr
+FROM holders h JOIN activity a ON a.user_id = h.user_id JOIN spelling s ON s.k = h.k
+GROUP BY s.interest, s.users
+"""
+
+TOP_CAMPAIGNS_PER_ADVERTISER_SQL = """
+SELECT advertiser_id, campaign_id, clicked, rank FROM (
+  SELECT c.advertiser_id, e.campaign_id,
+         count(*) FILTER (WHERE e.event_id IN (SELECT event_id FROM stored_clicks)) AS clicked,
+         (row_number() OVER (PARTITION BY c.advertiser_id
+                             ORDER BY count(*) FILTER (WHERE e.event_id IN (SELECT event_id FROM stored_clicks)) DESC,
+                                      e.campaign_id))::INT AS rank
+  FROM stored_ad_events e JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+  GROUP BY c.advertiser_id, e.campaign_id
+)
+WHERE rank <= 3
+"""
+
+ADVERTISER_CAMPAIGN_ROLLUP_SQL = """
+SELECT CASE grouping(c.advertiser_id, e.campaign_id) WHEN 0 THEN 'campaign' WHEN 1 THEN 'advertiser' ELSE 'total' END
+         AS level,
+       c.advertiser_id, e.campaign_id, count(*) AS impressions, sum(e.ad_cost)::DECIMAL(18,2) AS spend
+FROM stored_ad_events e JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+GROUP BY GROUPING SETS ((c.advertiser_id, e.campaign_id), (c.advertiser_id), ())
+"""
+
+TARGETING_MATCH_CTR_SQL = """
+WITH rows AS (
+  SELECT e.event_id IN (SELECT event_id FROM stored_clicks) AS clicked,
+         EXISTS (
+           SELECT 1 FROM stored_user_interests i
+           WHERE i.user_id = e.user_id
+             AND lower(strip_accents(i.interest)) = lower(strip_accents(
+                   CASE WHEN len(string_split(c.targeting_criteria, ',')) >= 2
+                        THEN regexp_replace(string_split(c.targeting_criteria, ',')[2],
+                                            '^[\\s\\pZ\\x0B\\x85]+|[\\s\\pZ\\x0B\\x85]+$', '', 'g') END))
+         ) AS matched
+  FROM stored_ad_events e JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+)
+SELECT matched, count(*) AS impressions, count(*) FILTER (WHERE clicked) AS clicked,
+       (count(*) FILTER (WHERE clicked))::DOUBLE / count(*) AS ctr
+FROM rows GROUP BY matched
+"""
+
+ROLLING_7DAY_CTR_SQL = """
+WITH daily AS (
+  SELECT campaign_id, event_time::DATE AS event_date, count(*) AS n,
+         count(*) FILTER (WHERE event_id IN (SELECT event_id FROM stored_clicks)) AS c
+  FROM stored_ad_events GROUP BY 1, 2
+)
+SELECT d.campaign_id, d.event_date, sum(p.n)::BIGINT AS impressions_7d, sum(p.c)::BIGINT AS clicked_7d,
+       sum(p.c)::DOUBLE / sum(p.n)::DOUBLE AS ctr_7d
+FROM daily d JOIN daily p
+  ON p.campaign_id = d.campaign_id AND p.event_date BETWEEN d.event_date - 6 AND d.event_date
+GROUP BY d.campaign_id, d.event_date
+"""
+
+CAMPAIGN_PACING_SQL = """
+SELECT campaign_id, flight_days, elapsed_days, spend,
+       CASE WHEN flight_days >= 1 AND budget * elapsed_days <> 0
+            THEN budget::DOUBLE * elapsed_days::DOUBLE / flight_days::DOUBLE END AS expected_spend,
+       CASE WHEN flight_days >= 1 AND budget * elapsed_days <> 0
+            THEN spend::DOUBLE / (budget::DOUBLE * elapsed_days::DOUBLE / flight_days::DOUBLE) END AS pacing
+FROM (
+  SELECT c.campaign_id, (c.end_date - c.start_date + 1)::INT AS flight_days,
+         greatest(0, least(c.end_date - c.start_date + 1, DATE '2024-03-31' - c.start_date + 1))::INT AS elapsed_days,
+         coalesce(s.spend, 0)::DECIMAL(18,2) AS spend, c.budget
+  FROM stored_campaigns c
+  LEFT JOIN (SELECT campaign_id, sum(ad_cost) AS spend FROM stored_ad_events GROUP BY 1) s
+    ON s.campaign_id = c.campaign_id
+)
+"""
+
+HIGH_FREQUENCY_TRAFFIC_SQL = """
+SELECT user_id, count(*) FILTER (WHERE n > 5) AS flagged_minutes, max(n) AS max_per_minute,
+       sum(n)::BIGINT AS impressions
+FROM (SELECT user_id, date_trunc('minute', event_time) AS m, count(*) AS n FROM stored_ad_events GROUP BY 1, 2)
+GROUP BY user_id HAVING count(*) FILTER (WHERE n > 5) > 0
+"""
+
+BUDGET_EXHAUSTION_TIME_SQL = """
+SELECT campaign_id, event_id, event_time, run::DECIMAL(18,2) AS spend_at, pos - 1 AS impressions_before
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY pos) AS hit
+  FROM (
+    SELECT e.campaign_id, e.event_id, e.event_time, c.budget,
+           sum(e.ad_cost) OVER (PARTITION BY e.campaign_id ORDER BY e.event_time, e.event_id
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+           row_number() OVER (PARTITION BY e.campaign_id ORDER BY e.event_time, e.event_id) AS pos
+    FROM stored_ad_events e JOIN stored_campaigns c ON c.campaign_id = e.campaign_id
+    WHERE c.budget > 0
+  )
+  WHERE run >= budget
+)
+WHERE hit = 1
+"""

@@ -62,6 +62,15 @@ def test_clicks_as_a_multiset(both):
     (analytics.frequency_over_cap, analytics.FREQUENCY_OVER_CAP_SQL, ["user_id", "campaign_id", "event_date"]),
     (analytics.demographic_ctr, analytics.DEMOGRAPHIC_CTR_SQL, ["age_band", "gender"]),
     (analytics.click_latency, analytics.CLICK_LATENCY_SQL, ["campaign_id"]),
+    (analytics.signup_cohort_activity, analytics.SIGNUP_COHORT_ACTIVITY_SQL, ["cohort_month"]),
+    (analytics.interest_ctr, analytics.INTEREST_CTR_SQL, ["interest"]),
+    (analytics.top_campaigns_per_advertiser, analytics.TOP_CAMPAIGNS_PER_ADVERTISER_SQL, ["advertiser_id", "campaign_id"]),
+    (analytics.advertiser_campaign_rollup, analytics.ADVERTISER_CAMPAIGN_ROLLUP_SQL, ["level", "advertiser_id", "campaign_id"]),
+    (analytics.targeting_match_ctr, analytics.TARGETING_MATCH_CTR_SQL, ["matched"]),
+    (analytics.rolling_7day_ctr, analytics.ROLLING_7DAY_CTR_SQL, ["campaign_id", "event_date"]),
+    (analytics.campaign_pacing, analytics.CAMPAIGN_PACING_SQL, ["campaign_id"]),
+    (analytics.high_frequency_traffic, analytics.HIGH_FREQUENCY_TRAFFIC_SQL, ["user_id"]),
+    (analytics.budget_exhaustion_time, analytics.BUDGET_EXHAUSTION_TIME_SQL, ["campaign_id"]),
 ])
 def test_report(both, fn, sql, key):
     wh, con = both
