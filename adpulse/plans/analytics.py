@@ -516,3 +516,11 @@ FROM (
 )
 WHERE hit = 1
 """
+
+ERASE_USERS_CASCADE_SQL = """
+SELECT user_id, interest FROM stored_user_interests
+WHERE user_id NOT IN (
+  SELECT user_id FROM stored_users
+  WHERE age < 13 AND user_id NOT IN (SELECT user_id FROM stored_ad_events)
+)
+"""

@@ -121,3 +121,64 @@ def late_event_audit(ad_events: DataFrame, watermark_seconds: int = 7200) -> Dat
     return rows.groupBy(F.to_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"), F.count_if(late).cast("bigint").alias("late_rows")
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw inputs ad_events, campaigns,
+# users and event_feed, stating what the load-health reports return.
+TABLE_PROFILE_SQL = """
+SELECT c.table_name, n.row_count, count(*)::INT AS column_count,
+       string_agg(c.column_name, ',' ORDER BY c.ordinal_position) AS column_names
+FROM information_schema.columns c
+JOIN (SELECT 'ad_events' AS t, count(*) AS row_count FROM ad_events
+      UNION ALL SELECT 'campaigns', count(*) FROM campaigns
+      UNION ALL SELECT 'users', count(*) FROM users
+      UNION ALL SELECT 'event_feed', count(*) FROM event_feed) n ON n.t = c.table_name
+GROUP BY c.table_name, n.row_count
+"""
+
+DATA_QUALITY_SUMMARY_SQL = """
+SELECT 'ad_events' AS table_name, column_name, total_rows, total_rows - filled AS null_rows
+FROM (UNPIVOT (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM ad_events)
+      ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME column_name VALUE filled)
+UNION ALL
+SELECT 'campaigns', column_name, total_rows, total_rows - filled
+FROM (UNPIVOT (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM campaigns)
+      ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME column_name VALUE filled)
+UNION ALL
+SELECT 'users', column_name, total_rows, total_rows - filled
+FROM (UNPIVOT (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM users)
+      ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME column_name VALUE filled)
+UNION ALL
+SELECT 'event_feed', column_name, total_rows, total_rows - filled
+FROM (UNPIVOT (SELECT count(*) AS total_rows, count(COLUMNS(*)) FROM event_feed)
+      ON COLUMNS(* EXCLUDE (total_rows)) INTO NAME column_name VALUE filled)
+"""
+
+UNRESOLVED_CAMPAIGN_NAMES_SQL = """
+SELECT campaign_name, count(*) AS rows, count(DISTINCT event_id) AS distinct_events
+FROM ad_events
+WHERE campaign_name IS NULL
+   OR campaign_name NOT IN (SELECT campaign_name FROM campaigns WHERE campaign_name IS NOT NULL)
+GROUP BY campaign_name
+"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT event_id, count(*) AS copies, count(DISTINCT e) AS versions,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+FROM ad_events e GROUP BY event_id HAVING count(*) >= 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT event_time::DATE AS event_date, count(*) AS rows,
+       count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(event_time) > 3600000000) AS late_rows,
+       max(floor((epoch_us(received_at) - epoch_us(event_time)) / 1000000.0))::BIGINT AS max_delay_seconds
+FROM ad_events WHERE event_time IS NOT NULL GROUP BY 1
+"""
+
+REPAIR_TARGETING_CRITERIA_SQL = """
+SELECT event_id, received_at,
+       regexp_replace(coalesce(targeting_criteria1, 'nan') || ', ' || coalesce(targeting_criteria2, 'nan') || ', '
+                      || coalesce(targeting_criteria3, 'nan'),
+                      '^[\\s\\pZ\\x0B\\x85]+|[\\s\\pZ\\x0B\\x85]+$', '', 'g') AS targeting_criteria
+FROM ad_events
+"""

@@ -414,3 +414,78 @@ stored_clicks AS (
     AND e.event_id IN (SELECT event_id FROM stored_ad_events)
 )
 """
+
+# Every raw line that fails a rule, with the first failed rule as its reason,
+# stated over the raw inputs and the stored_* tables above.
+REJECTED_ROWS_SQL = """
+SELECT 'campaigns' AS source_table, line_no AS source_line, NULL::VARCHAR AS event_id,
+       NULL::TIMESTAMP AS received_at, reason
+FROM (
+  SELECT c.line_no, CASE
+    WHEN c.campaign_id IS NULL THEN 'campaign_id is null'
+    WHEN c.advertiser_name IS NULL THEN 'advertiser_name is null'
+    WHEN c.campaign_name IS NULL THEN 'campaign_name is null'
+    WHEN c.start_date IS NULL THEN 'start_date is null'
+    WHEN c.end_date IS NULL THEN 'end_date is null'
+    WHEN c.targeting_criteria IS NULL THEN 'targeting_criteria is null'
+    WHEN c.ad_slot_size IS NULL THEN 'ad_slot_size is null'
+    WHEN c.budget IS NULL THEN 'budget is null'
+    WHEN c.remaining_budget IS NULL THEN 'remaining_budget is null'
+    WHEN c.campaign_id NOT BETWEEN -2147483648 AND 2147483647 THEN 'campaign_id outside 32-bit range'
+    WHEN a.advertiser_id IS NULL THEN 'advertiser_name does not resolve to an advertiser'
+    WHEN length(c.campaign_name) > 200 THEN 'campaign_name longer than 200'
+    WHEN length(c.ad_slot_size) > 20 THEN 'ad_slot_size longer than 20'
+    WHEN abs(c.budget) >= 10000000000 THEN 'budget out of range'
+    WHEN abs(c.remaining_budget) >= 10000000000 THEN 'remaining_budget out of range'
+  END AS reason
+  FROM campaigns c
+  LEFT JOIN stored_advertisers a
+    ON lower(strip_accents(a.advertiser_name)) = lower(strip_accents(c.advertiser_name))
+)
+WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'users', line_no, NULL, NULL, reason
+FROM (
+  SELECT line_no, CASE
+    WHEN user_id IS NULL THEN 'user_id is null'
+    WHEN age IS NULL THEN 'age is null'
+    WHEN gender IS NULL THEN 'gender is null'
+    WHEN location IS NULL THEN 'location is null'
+    WHEN signup_date IS NULL THEN 'signup_date is null'
+    WHEN lower(gender) NOT IN ('male', 'female', 'non-binary') THEN 'gender outside Male, Female, Non-Binary'
+    WHEN length(location) > 50 THEN 'location longer than 50'
+  END AS reason
+  FROM users
+)
+WHERE reason IS NOT NULL
+UNION ALL
+SELECT 'ad_events', NULL, event_id, received_at, reason
+FROM (
+  SELECT e.event_id, e.received_at, CASE
+    WHEN m.resolved_id IS NULL THEN 'campaign_name does not resolve to a campaign'
+    WHEN m.resolved_id NOT IN (SELECT campaign_id FROM stored_campaigns) THEN 'campaign is not in the campaign table'
+    WHEN e.user_id IS NULL OR e.user_id NOT IN (SELECT user_id FROM stored_users) THEN 'user_id is not in the user table'
+    WHEN e.event_id IS NULL OR length(e.event_id) > 36 THEN 'event_id null or longer than 36'
+    WHEN e.device IS NULL OR lower(e.device) NOT IN ('mobile', 'desktop', 'tablet')
+      THEN 'device outside Mobile, Desktop, Tablet'
+    WHEN e.location IS NULL OR length(e.location) > 50 THEN 'location null or longer than 50'
+    WHEN e.event_time IS NULL THEN 'event_time is null'
+    WHEN e.bid_amount IS NULL OR abs(e.bid_amount) >= 1000000 THEN 'bid_amount null or out of range'
+    WHEN e.ad_cost IS NULL OR abs(e.ad_cost) >= 1000000 THEN 'ad_cost null or out of range'
+    WHEN abs(e.ad_revenue) >= 1000000 THEN 'ad_revenue out of range'
+  END AS reason
+  FROM ad_events e LEFT JOIN resolved_names m ON m.campaign_name = e.campaign_name
+)
+WHERE reason IS NOT NULL
+"""
+
+ADVERTISER_NAME_VARIANTS_SQL = """
+WITH spellings AS (
+  SELECT advertiser_name, lower(strip_accents(advertiser_name)) AS k, count(*) AS lines
+  FROM campaigns WHERE advertiser_name IS NOT NULL AND length(advertiser_name) <= 100
+  GROUP BY advertiser_name
+)
+SELECT s.advertiser_name, a.advertiser_id, s.lines, s.advertiser_name = a.advertiser_name AS is_canonical
+FROM spellings s JOIN stored_advertisers a ON lower(strip_accents(a.advertiser_name)) = s.k
+WHERE s.k IN (SELECT k FROM spellings GROUP BY k HAVING count(*) >= 2)
+"""

@@ -5,7 +5,8 @@ import os
 import duckdb
 import pytest
 
-from adpulse.plans import analytics, reports
+from adpulse import catalog
+from adpulse.plans import analytics, quality, reports, warehouse
 from adpulse.plans.warehouse import STORED_TABLES_SQL, build_warehouse
 from adpulse.sources.tables import RawInputs
 
@@ -75,3 +76,35 @@ def test_clicks_as_a_multiset(both):
 def test_report(both, fn, sql, key):
     wh, con = both
     _compare(fn(wh), con, _over_stored(sql), key)
+
+
+@pytest.fixture(scope="module")
+def raw_con(data_root):
+    root = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    for name in ("ad_events", "campaigns", "users", "event_feed"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    return root, con
+
+
+@pytest.mark.parametrize("job,sql,key", [
+    ("rejected_rows", _over_stored(warehouse.REJECTED_ROWS_SQL), None),
+    ("advertiser_name_variants", _over_stored(warehouse.ADVERTISER_NAME_VARIANTS_SQL), ["advertiser_name"]),
+    ("erase_users_cascade", _over_stored(analytics.ERASE_USERS_CASCADE_SQL), ["user_id", "interest"]),
+    ("table_profile", quality.TABLE_PROFILE_SQL, ["table_name"]),
+    ("data_quality_summary", quality.DATA_QUALITY_SUMMARY_SQL, ["table_name", "column_name"]),
+    ("unresolved_campaign_names", quality.UNRESOLVED_CAMPAIGN_NAMES_SQL, ["campaign_name"]),
+    ("duplicate_event_report", quality.DUPLICATE_EVENT_REPORT_SQL, ["event_id"]),
+    ("late_arrival_report", quality.LATE_ARRIVAL_REPORT_SQL, ["event_date"]),
+    ("repair_targeting_criteria", quality.REPAIR_TARGETING_CRITERIA_SQL, None),
+])
+def test_raw_input_job(spark, raw_con, job, sql, key):
+    root, con = raw_con
+    df = getattr(catalog, job)(spark, root)
+    if key is None:
+        cur = con.execute(sql)
+        names = [d[0] for d in cur.description]
+        assert df.columns == names
+        assert sorted(map(tuple, df.collect()), key=repr) == sorted(cur.fetchall(), key=repr)
+    else:
+        _compare(df, con, sql, key)
