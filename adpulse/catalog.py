@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from adpulse.plans import analytics, approx, engagement, quality, reports, warehouse
 from adpulse.plans.load import full_import as _full_import
 from adpulse.plans.merge import merge_event_feed as _merge_event_feed
-from adpulse.runtime import scratch_path
+from adpulse.runtime import checkpoint_dir, scratch_path
+from adpulse.sinks import write_csv, write_json
 from adpulse.sources.feed import parse_feed
 from adpulse.sources.tables import RawInputs, load_table
 
@@ -244,16 +245,33 @@ def last_five_sessions_by_time(spark: SparkSession, root: str) -> DataFrame:
     return engagement.last_five_sessions_by_time(_docs(spark, root))
 
 
+def _exported(spark: SparkSession, result: DataFrame, name: str, fmt: str) -> DataFrame:
+    """Compute a result once into the checkpoint folder, export it, and return the stored rows.
+
+    The export goes to a new folder below the checkpoint folder as JSON Lines
+    or as CSV with a header (also when there are no rows).
+    """
+    checkpoint_dir(spark)
+    stored = result.checkpoint(eager=True)
+    path = scratch_path(spark, name)
+    if fmt == "json":
+        write_json(stored, path)
+    else:
+        write_csv(stored, path, keep_empty=True)
+    return stored
+
+
 def clicks_per_hour_by_campaign(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.clicks_per_hour_by_campaign(_docs(spark, root))
+    result = engagement.clicks_per_hour_by_campaign(_docs(spark, root))
+    return _exported(spark, result, "clicks_per_hour_by_campaign", "csv")
 
 
 def ad_fatigued_users(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.ad_fatigued_users(_docs(spark, root))
+    return _exported(spark, engagement.ad_fatigued_users(_docs(spark, root)), "ad_fatigued_users", "json")
 
 
 def top_ad_categories(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.top_ad_categories(_docs(spark, root))
+    return _exported(spark, engagement.top_ad_categories(_docs(spark, root)), "top_ad_categories", "csv")
 
 
 # ------------------------------------------------------------ load health

@@ -43,3 +43,10 @@ def test_csv_export_skips_empty_results_and_flattens_nested(spark):
     text = "".join(open(os.path.join(out, "json", f), encoding="utf-8").read()
                    for f in os.listdir(os.path.join(out, "json")) if f.endswith(".json"))
     assert '"note":null' in text and "ü" in text
+
+
+def test_csv_export_can_keep_an_empty_result_with_its_header(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="adpulse-out-"), "empty")
+    assert write_csv(spark.createDataFrame([], "campaign_id int, hour int"), out, keep_empty=True) is True
+    text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".csv"))
+    assert text.strip() == "campaign_id,hour"
