@@ -182,3 +182,7 @@ SELECT event_id, received_at,
                       '^[\\s\\pZ\\x0B\\x85]+|[\\s\\pZ\\x0B\\x85]+$', '', 'g') AS targeting_criteria
 FROM ad_events
 """
+
+ARRIVAL_PREVIEW_SQL = """
+SELECT * FROM ad_events ORDER BY received_at, event_id LIMIT 1000
+"""

@@ -87,3 +87,15 @@ def test_first_crossing_matches_running_sum(spark):
                 break
             n += 1
     assert got == want
+
+
+def test_sessionize_keeps_sessions_whole_with_repeated_rows(spark):
+    # Made-up rows: each impression delivered three times, so rows tie on (time, id).
+    rows = []
+    for k, minute in enumerate([0, 10, 50, 55, 120, 121, 200]):
+        for _ in range(3):
+            rows.append((1, "Mobile", f"e{k}", dt.datetime(2024, 3, 1, 10, 0) + dt.timedelta(minutes=minute)))
+    df = spark.createDataFrame(rows, "user_id long, device string, event_id string, event_time timestamp_ntz")
+    got = sessionize(df.repartition(4), ["user_id", "device"], "event_time", "event_id")
+    by_id = {(r.event_id, r.session_no) for r in got.collect()}
+    assert by_id == {("e0", 0), ("e1", 0), ("e2", 1), ("e3", 1), ("e4", 2), ("e5", 2), ("e6", 3)}

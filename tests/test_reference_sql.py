@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from adpulse import catalog
-from adpulse.plans import analytics, quality, reports, warehouse
+from adpulse.plans import analytics, engagement, load, quality, reports, warehouse
 from adpulse.plans.warehouse import STORED_TABLES_SQL, build_warehouse
 from adpulse.sources.tables import RawInputs
 
@@ -97,6 +97,11 @@ def raw_con(data_root):
     ("duplicate_event_report", quality.DUPLICATE_EVENT_REPORT_SQL, ["event_id"]),
     ("late_arrival_report", quality.LATE_ARRIVAL_REPORT_SQL, ["event_date"]),
     ("repair_targeting_criteria", quality.REPAIR_TARGETING_CRITERIA_SQL, None),
+    ("arrival_preview", quality.ARRIVAL_PREVIEW_SQL, None),
+    ("sessionize_events", engagement.SESSIONIZE_EVENTS_SQL, None),
+    ("session_summary", engagement.SESSION_SUMMARY_SQL, ["user_id", "device", "session_no"]),
+    ("user_engagement_summary", _over_stored(engagement.USER_ENGAGEMENT_SUMMARY_SQL), ["user_id"]),
+    ("full_import", _over_stored(load.FULL_IMPORT_COUNTS_SQL), ["table_name"]),
 ])
 def test_raw_input_job(spark, raw_con, job, sql, key):
     root, con = raw_con
