@@ -233,18 +233,6 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
     return engagement.session_summary(load_table(spark, root, "ad_events"))
 
 
-def user_interactions(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.user_interactions(_docs(spark, root))
-
-
-def last_five_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.last_five_sessions(_docs(spark, root))
-
-
-def last_five_sessions_by_time(spark: SparkSession, root: str) -> DataFrame:
-    return engagement.last_five_sessions_by_time(_docs(spark, root))
-
-
 def _exported(spark: SparkSession, result: DataFrame, name: str, fmt: str) -> DataFrame:
     """Compute a result once into the checkpoint folder, export it, and return the stored rows.
 
@@ -261,6 +249,18 @@ def _exported(spark: SparkSession, result: DataFrame, name: str, fmt: str) -> Da
     return stored
 
 
+def user_interactions(spark: SparkSession, root: str) -> DataFrame:
+    return _exported(spark, engagement.user_interactions(_docs(spark, root)), "user_interactions", "json")
+
+
+def last_five_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return _exported(spark, engagement.last_five_sessions(_docs(spark, root)), "last_five_sessions", "json")
+
+
+def last_five_sessions_by_time(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.last_five_sessions_by_time(_docs(spark, root))
+
+
 def clicks_per_hour_by_campaign(spark: SparkSession, root: str) -> DataFrame:
     result = engagement.clicks_per_hour_by_campaign(_docs(spark, root))
     return _exported(spark, result, "clicks_per_hour_by_campaign", "csv")

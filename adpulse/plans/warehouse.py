@@ -377,7 +377,7 @@ stored_user_interests AS (
   GROUP BY user_id, lower(strip_accents(interest))
 ),
 resolved_names AS (
-  SELECT campaign_name, arg_max(campaign_id, line_no) AS resolved_id
+  SELECT campaign_name, arg_max_null(campaign_id, line_no) AS resolved_id
   FROM campaigns WHERE campaign_name IS NOT NULL GROUP BY campaign_name
 ),
 stored_ad_events AS (

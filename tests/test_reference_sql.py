@@ -28,6 +28,10 @@ def _over_stored(sql):
     return f"{STORED_TABLES_SQL} SELECT * FROM ({sql})"
 
 
+def _over_engagement(sql):
+    return f"{engagement.ENGAGEMENT_ROWS_SQL} SELECT * FROM ({sql})"
+
+
 @pytest.mark.parametrize("table,key", [
     ("advertisers", ["advertiser_id"]),
     ("campaigns", ["campaign_id"]),
@@ -102,6 +106,12 @@ def raw_con(data_root):
     ("session_summary", engagement.SESSION_SUMMARY_SQL, ["user_id", "device", "session_no"]),
     ("user_engagement_summary", _over_stored(engagement.USER_ENGAGEMENT_SUMMARY_SQL), ["user_id"]),
     ("full_import", _over_stored(load.FULL_IMPORT_COUNTS_SQL), ["table_name"]),
+    ("last_five_sessions", _over_engagement(engagement.LAST_FIVE_SESSIONS_SQL), ["user_id", "session_pos"]),
+    ("last_five_sessions_by_time", _over_engagement(engagement.LAST_FIVE_SESSIONS_BY_TIME_SQL),
+     ["user_id", "device", "start_time"]),
+    ("clicks_per_hour_by_campaign", _over_engagement(engagement.CLICKS_PER_HOUR_BY_CAMPAIGN_SQL), ["campaign_id", "hour"]),
+    ("ad_fatigued_users", _over_engagement(engagement.AD_FATIGUED_USERS_SQL), ["user_id"]),
+    ("top_ad_categories", _over_engagement(engagement.TOP_AD_CATEGORIES_SQL), ["user_id", "category"]),
 ])
 def test_raw_input_job(spark, raw_con, job, sql, key):
     root, con = raw_con
