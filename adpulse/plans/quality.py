@@ -186,3 +186,15 @@ FROM ad_events
 ARRIVAL_PREVIEW_SQL = """
 SELECT * FROM ad_events ORDER BY received_at, event_id LIMIT 1000
 """
+
+LATE_EVENT_AUDIT_SQL = """
+SELECT event_time::DATE AS event_date, count(*) AS rows,
+       count(*) FILTER (WHERE front IS NOT NULL AND epoch_us(front) - epoch_us(event_time) > 7200000000) AS late_rows
+FROM (
+  SELECT event_time,
+         max(event_time) OVER (ORDER BY received_at
+                               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS front
+  FROM ad_events WHERE event_time IS NOT NULL
+)
+GROUP BY 1
+"""

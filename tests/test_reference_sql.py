@@ -102,6 +102,7 @@ def raw_con(data_root):
     ("late_arrival_report", quality.LATE_ARRIVAL_REPORT_SQL, ["event_date"]),
     ("repair_targeting_criteria", quality.REPAIR_TARGETING_CRITERIA_SQL, None),
     ("arrival_preview", quality.ARRIVAL_PREVIEW_SQL, None),
+    ("late_event_audit", quality.LATE_EVENT_AUDIT_SQL, ["event_date"]),
     ("sessionize_events", engagement.SESSIONIZE_EVENTS_SQL, None),
     ("session_summary", engagement.SESSION_SUMMARY_SQL, ["user_id", "device", "session_no"]),
     ("user_engagement_summary", _over_stored(engagement.USER_ENGAGEMENT_SUMMARY_SQL), ["user_id"]),
