@@ -392,7 +392,7 @@ first_arrivals AS (
                     ELSE INTERVAL 0 SECOND END AS event_time,
            e.bid_amount::DECIMAL(8,2) AS bid_amount, e.ad_cost::DECIMAL(8,2) AS ad_cost,
            e.ad_revenue::DECIMAL(8,2) AS ad_revenue,
-           coalesce(e.was_clicked, false) AND e.click_time IS NOT NULL AS clicked,
+           coalesce(e.was_clicked, false) AND e.click_time IS NOT NULL AS clicked, e.received_at,
            row_number() OVER (PARTITION BY e.event_id ORDER BY e.received_at) AS rn
     FROM ad_events e JOIN resolved_names m ON m.campaign_name = e.campaign_name
     WHERE m.resolved_id IN (SELECT campaign_id FROM stored_campaigns)
