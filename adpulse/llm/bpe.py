@@ -13,7 +13,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,10 @@ _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u
 #: Marks that often follow a word.
 _MARKS = ".,;:!?$%&*#|"
 #: A word of plain letters, with marks after it or not.
-_PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?$%&*#|]*)")
+_PLAIN = r"^(?P<core>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,;:!?$%&*#|]*)$"
+_PLAIN_ONLY = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+#: Odd factors, one per place in a word, for hashing many words at once.
+_POWERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 IDS = pa.schema([("doc_id", pa.int64()), ("ids", pa.list_(pa.int32()))])
 
@@ -45,7 +47,7 @@ def read_tokenizer(path: str) -> str:
 
 def _pack(table: pa.Table | pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=2))) as out:
         out.write(table)
     return sink.getvalue().to_pybytes()
 
@@ -72,29 +74,44 @@ def _deal_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _buckets(words: pa.Array, buckets: int) -> np.ndarray:
+    """Deal words by a hash of their letters without case and the marks around them."""
+    bare = pc.utf8_trim(pc.utf8_lower(words), characters=_MARKS)
+    offsets = np.concatenate([[0], np.cumsum(pc.binary_length(bare).to_numpy(), dtype=np.int64)])
+    letters = np.frombuffer(bare.buffers()[2] or b"", np.uint8)[: offsets[-1]].astype(np.uint64)
+    place = np.arange(len(letters)) - np.repeat(offsets[:-1], np.diff(offsets))
+    sums = np.append(np.uint64(0), np.cumsum((letters + np.uint64(7)) * _POWERS[place % len(_POWERS)], dtype=np.uint64))
+    return ((sums[offsets[1:]] - sums[offsets[:-1]]) >> np.uint64(20)) % np.uint64(buckets)
+
+
 def _list_words(buckets: int) -> Callable:
-    """Per block, the sorted distinct words, dealt by a hash of the word without case and punctuation."""
+    """Per block, the distinct words, dealt to the parts of the word table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: dict[int, set[str]] = {}
+        found: dict[int, list[pa.Array]] = {}
         for batch in batches:
             for block, docs in zip(batch["block"].to_pylist(), batch["docs"]):
-                texts = _unpack(docs.as_buffer())["text"].combine_chunks()
-                words.setdefault(block, set()).update(pc.unique(split_words(texts).flatten()).to_pylist())
-        for block in list(words):
-            dealt: list[list[str]] = [[] for _ in range(buckets)]
-            for word in sorted(words.pop(block)):
-                dealt[crc32(word.strip(_MARKS).lower().encode()) % buckets].append(word)
-            full = [i for i, x in enumerate(dealt) if x]
+                words = split_words(_unpack(docs.as_buffer())["text"].combine_chunks()).flatten()
+                found.setdefault(block, []).append(pc.unique(words))
+        for block in list(found):
+            words = pc.unique(pa.concat_arrays(found.pop(block)))
+            bucket = _buckets(words, buckets)
+            order = np.argsort(bucket, kind="stable")
+            words, ends = words.take(pa.array(order)), np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
+            full = np.flatnonzero(np.diff(ends))
             yield pa.record_batch({
                 "block": pa.array([block] * len(full), pa.int32()),
                 "bucket": pa.array(full, pa.int32()),
-                "words": pa.array([_pack(pa.table({"word": dealt[i]})) for i in full], pa.binary()),
+                "words": pa.array([_pack(pa.table({"word": words.slice(ends[i], ends[i + 1] - ends[i])})) for i in full], pa.binary()),
             })
 
     return run
 
 
+def _lists(codes: list[list[int]]) -> pa.ListArray:
+    return pa.array(codes, pa.list_(pa.int32()))
+
+
 def _encode_words(tokenizer: str) -> Callable:
     """Encode each distinct word of a bucket once; return every block's list with the ids beside it."""
     closes = np.array([bool(x) and x.endswith("</w>") for x in id_pieces(tokenizer).to_pylist()])
@@ -106,25 +123,35 @@ def _encode_words(tokenizer: str) -> Callable:
         coder = Tokenizer.from_str(tokenizer)
         coder.no_truncation()
         coder.no_padding()
+
+        def encode_plain(words: pa.Array) -> pa.Array:
+            """Words of plain letters are one unit each: many are encoded as one text and told apart by their last pieces."""
+            ids = np.array(coder.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)[0].ids, np.int32)
+            ends = np.concatenate([[0], np.flatnonzero(closes[ids]) + 1]).astype(np.int32)
+            return pa.ListArray.from_arrays(ends, ids) if len(ends) == len(words) + 1 else encode_any(words)
+
+        def encode_any(words: pa.Array) -> pa.Array:
+            return _lists([x.ids for x in coder.encode_batch_fast(words.to_pylist(), add_special_tokens=False)])
+
         lists = [_unpack(x.as_buffer())["word"].combine_chunks() for x in table["words"]]
-        distinct = pc.unique(pa.chunked_array(lists))
+        every = pa.concat_arrays(lists).dictionary_encode()
         # A plain word and the marks after it never merge, so both are looked up apart.
-        known: dict[str, np.ndarray] = {"": np.empty(0, np.int32)}
-        parts = [(m[1].lower(), m[2]) if (m := _PLAIN.fullmatch(x)) else (x, "") for x in distinct.to_pylist()]
-        plain = sorted({core for core, _ in parts if _PLAIN.fullmatch(core)})
-        for start in range(0, len(plain), 5_000):
-            some = plain[start : start + 5_000]
-            ids = np.array(coder.encode(" ".join(some), add_special_tokens=False).ids, np.int32)
-            cuts = np.flatnonzero(closes[ids]) + 1
-            if len(cuts) == len(some):
-                known.update(zip(some, np.split(ids, cuts[:-1])))
-        rest = list({x for pair in parts for x in pair} - known.keys())
-        for x, code in zip(rest, coder.encode_batch_fast(rest, add_special_tokens=False)):
-            known[x] = np.array(code.ids, np.int32)
-        codes = [known[x] for pair in parts for x in pair]
-        offsets = np.concatenate([[0], np.cumsum([len(x) for x in codes])])[::2].astype(np.int32)
-        ids = pa.ListArray.from_arrays(offsets, np.concatenate(codes))
-        packed = [_pack(pa.table({"word": x, "ids": ids.take(pc.index_in(x, value_set=distinct))})) for x in lists]
+        halves = pc.extract_regex(every.dictionary, _PLAIN)
+        core = pc.if_else(halves.is_valid(), pc.utf8_lower(pc.struct_field(halves, "core")), every.dictionary)
+        marks = pc.fill_null(pc.struct_field(halves, "marks"), "")
+        units = pa.concat_arrays([core, marks]).dictionary_encode()
+        plain = pc.match_substring_regex(units.dictionary, _PLAIN_ONLY)
+        codes = [_lists([])]
+        for kind, encoder in ((plain, encode_plain), (pc.invert(plain), encode_any)):
+            some = units.dictionary.filter(kind)
+            codes += [encoder(some.slice(i, 5_000)) for i in range(0, len(some), 5_000)]
+        place = np.empty(len(plain), np.int64)
+        place[np.concatenate([np.flatnonzero(plain), np.flatnonzero(pc.invert(plain))])] = np.arange(len(plain))
+        pairs = place[units.indices.to_numpy()].reshape(2, -1).T.ravel()
+        joined = pa.concat_arrays(codes).take(pa.array(pairs))
+        ids = pa.ListArray.from_arrays(joined.offsets.take(pa.array(np.arange(0, len(pairs) + 1, 2))), joined.values)
+        ends = np.cumsum([0, *map(len, lists)]).tolist()
+        packed = [_pack(pa.table({"word": x, "ids": ids.take(every.indices[a:b])})) for x, a, b in zip(lists, ends, ends[1:])]
         return pa.table({"block": table["block"], "coded": pa.array(packed, pa.binary())})
 
     return run
@@ -134,15 +161,17 @@ def _place_ids(consume: Callable[[pa.RecordBatch], pa.RecordBatch], schema: pa.S
     """Look up each word position of a block's documents in the block's own part of the word table."""
 
     def run(docs: pa.Table, coded: pa.Table) -> Iterator[pa.RecordBatch]:
-        parts = [_unpack(payload.as_buffer()) for payload in coded["coded"]]
-        table = pa.concat_tables(parts).combine_chunks() if parts else None
-        for payload in docs["docs"]:
-            rows = _unpack(payload.as_buffer())
-            words = split_words(rows["text"].combine_chunks())
-            seen = words.flatten().dictionary_encode()
-            ids = table["ids"].chunk(0).take(pc.index_in(seen.dictionary, value_set=table["word"].chunk(0)).take(seen.indices))
-            lists = pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
-            yield consume(pa.record_batch([rows["doc_id"].combine_chunks(), lists], schema=IDS))
+        table = pa.concat_tables(_unpack(x.as_buffer()) for x in coded["coded"]).combine_chunks()
+        rows = pa.concat_tables(_unpack(x.as_buffer()) for x in docs["docs"]).combine_chunks()
+        codes, texts = table["ids"].chunk(0), rows["text"].chunk(0)
+        words = split_words(texts)
+        seen, offsets = words.flatten().dictionary_encode(), words.offsets
+        place = pc.index_in(seen.dictionary, value_set=table["word"].chunk(0))
+        for first in range(0, len(texts), 1000):
+            ends = offsets.slice(first, 1001)
+            ids = codes.take(place.take(seen.indices.slice(ends[0].as_py(), ends[-1].as_py() - ends[0].as_py())))
+            lists = pa.ListArray.from_arrays(ids.offsets.take(pc.subtract(ends, ends[0])), ids.values)
+            yield consume(pa.record_batch([rows["doc_id"].chunk(0).slice(first, 1000), lists], schema=IDS))
 
     def whole(docs: pa.Table, coded: pa.Table) -> pa.Table:
         return pa.Table.from_batches(run(docs, coded), schema)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from heapq import heapify, heappop, heappush
+from heapq import heapify, heappop, heapreplace
 from zlib import crc32
 
 import numpy as np
@@ -13,47 +13,61 @@ from adpulse.llm.bpe import encode
 from adpulse.runtime import checkpoint_dir
 
 #: Windows filled together by one task.
-GROUP_WINDOWS = 256
+GROUP_WINDOWS = 128
 
 
-def differencing(sizes: list[int], windows: int) -> list[list[int]]:
+def differencing(sizes: list[int], windows: int) -> tuple[np.ndarray, np.ndarray]:
     """Split items into ``windows`` sets of near-equal sums (Karmarkar and Karp's differencing, many ways).
 
     Every item starts as a partial partition of its own.  The two partitions
     whose sets differ most are merged again and again, the fullest sets of one
     with the emptiest of the other, so that their imbalances cancel.  Returns
-    the item positions of each set.
+    the set of each item and the sum of each set.
     """
-    heap: list[tuple[int, int, np.ndarray, list[list[int]]]] = []
-    for i, size in enumerate(sizes):
-        sums = np.zeros(windows, np.int64)
-        sums[0] = size
-        heap.append((-size if windows > 1 else 0, i, sums, [[i]] + [[] for _ in range(windows - 1)]))
+    # A set is a tree whose leaves are items 1, 2, ...; 0 is the empty set.
+    first, second = [np.zeros(len(sizes) + 1, np.int64)], [np.zeros(len(sizes) + 1, np.int64)]
+    trees, heap = len(sizes) + 1, []
+    for i, size in enumerate(sizes, 1):
+        sums, sets = np.zeros(windows, np.int64), np.zeros(windows, np.int64)
+        sums[0], sets[0] = size, i
+        heap.append((-size if windows > 1 else 0, i, sums, sets))
     heapify(heap)
-    order = len(sizes)
+    order = len(heap)
     while len(heap) > 1:
         _, _, a, in_a = heappop(heap)
-        _, _, b, in_b = heappop(heap)
-        sums = a + b[::-1]
+        _, _, b, in_b = heap[0]
+        sums, in_b = a + b[::-1], in_b[::-1]
+        both = np.flatnonzero((in_a > 0) & (in_b > 0))
+        sets = in_a + in_b
+        if len(both):
+            first.append(in_a[both])
+            second.append(in_b[both])
+            sets[both] = np.arange(trees, trees + len(both))
+            trees += len(both)
         places = np.argsort(-sums, kind="stable")
-        sets = [in_a[k] + in_b[windows - 1 - k] for k in places.tolist()]
-        sums = sums[places]
-        heappush(heap, (int(sums[-1] - sums[0]), order, sums, sets))
-        order += 1
-    return heap[0][3] if heap else [[] for _ in range(windows)]
+        sums, order = sums[places], order + 1
+        heapreplace(heap, (int(sums[-1] - sums[0]), order, sums, sets[places]))
+    owner = np.zeros(trees, np.int64)
+    if heap:
+        owner[heap[0][3]] = np.arange(windows)
+        # Later trees hold earlier ones, so one pass from the last merge back names every item's set.
+        for a, b in zip(reversed(first[1:]), reversed(second[1:])):
+            trees -= len(a)
+            owner[a] = owner[b] = owner[trees : trees + len(a)]
+    return owner[1 : len(sizes) + 1], heap[0][2] if heap else np.zeros(windows, np.int64)
 
 
-def fill_windows(sizes: list[int], capacity: int) -> list[list[int]]:
-    """The fewest near-equal windows, by differencing, of which none exceeds ``capacity``.
+def fill_windows(sizes: list[int], capacity: int) -> np.ndarray:
+    """The window of each item: the fewest near-equal windows, by differencing, of which none exceeds ``capacity``.
 
     No item may be larger than the capacity.  The count starts at the lowest
     possible and rises while some window is too full.
     """
     windows = max(1, -(-sum(sizes) // capacity))
     while True:
-        sets = differencing(sizes, windows)
-        if max((sum(sizes[i] for i in s) for s in sets), default=0) <= capacity:
-            return [s for s in sets if s]
+        window, sums = differencing(sizes, windows)
+        if sums.max() <= capacity:
+            return window
         windows += max(1, windows // 200)
 
 
@@ -84,16 +98,16 @@ PIECE_COLUMNS = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 def _fill_group(capacity: int):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")])
-        sizes = table["length"].to_pylist()
-        window, offset = [0] * len(sizes), [0] * len(sizes)
-        for number, items in enumerate(fill_windows(sizes, capacity)):
-            at = 0
-            for i in items:
-                window[i], offset[i] = number, at
-                at += sizes[i]
+        sizes = table["length"].to_numpy()
+        window = fill_windows(sizes.tolist(), capacity)
+        order = np.argsort(window, kind="stable")
+        ends = np.cumsum(sizes[order])
+        firsts = np.searchsorted(window[order], window[order])
+        offset = np.empty_like(sizes)
+        offset[order] = ends - sizes[order] - np.append(0, ends)[firsts]
         group = table["group"].to_numpy() << 20
         return table.select(PIECE_COLUMNS).append_column("sequence_id", pa.array(group + window)).append_column(
-            "offset", pa.array(offset, pa.int64())
+            "offset", pa.array(offset)
         )
 
     return run
