@@ -9,9 +9,11 @@ def interval_seconds(seconds: int) -> Column:
 
 def round_to_second(c: Column) -> Column:
     """Round a timestamp to the nearest whole second, halves up."""
-    whole = F.date_trunc("second", c).cast("timestamp_ntz")
-    fraction = F.date_part(F.lit("SECOND"), c) - F.floor(F.date_part(F.lit("SECOND"), c))
-    return F.when(fraction >= 0.5, whole + interval_seconds(1)).otherwise(whole)
+    # Only interval arithmetic on the wall-clock time: truncating would pass
+    # through the session time zone and shift times in its daylight-saving gap.
+    later = c.cast("timestamp_ntz") + F.make_dt_interval(secs=F.lit(0.5))
+    seconds = F.date_part(F.lit("SECOND"), later)
+    return later - F.make_dt_interval(secs=seconds - F.floor(seconds))
 
 
 def whole_seconds_between(start: Column, end: Column) -> Column:

@@ -16,8 +16,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, setting one only when none is configured.
 
     On a cluster ``spark.checkpoint.dir`` names a folder every executor can
-    reach; it is used as is.  Only when it is unset (a local test session) is a
-    fresh temporary folder created.
+    reach; it is used as is.  Only a local session may leave it unset, and then
+    gets a fresh temporary folder; on a cluster that is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -25,6 +25,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="adpulse-ckpt-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)

@@ -50,3 +50,57 @@ def test_csv_export_can_keep_an_empty_result_with_its_header(spark):
     assert write_csv(spark.createDataFrame([], "campaign_id int, hour int"), out, keep_empty=True) is True
     text = "".join(open(os.path.join(out, f)).read() for f in os.listdir(out) if f.endswith(".csv"))
     assert text.strip() == "campaign_id,hour"
+
+
+def test_json_export_keeps_microseconds(spark, tmp_path):
+    from adpulse.sinks import write_json
+
+    rows = spark.sql("SELECT TIMESTAMP_NTZ '2024-03-10 02:30:00.123456' AS t")
+    write_json(rows, str(tmp_path / "out"))
+    assert spark.read.text(str(tmp_path / "out")).first()[0] == '{"t":"2024-03-10T02:30:00.123456"}'
+
+
+def test_rounding_does_not_depend_on_the_session_time_zone(spark):
+    from adpulse.functions.timefn import round_to_second
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    found = set()
+    try:
+        for zone in ("UTC", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            # This hour is skipped in New York by daylight saving.
+            rows = spark.sql("SELECT explode(array(TIMESTAMP_NTZ '2024-03-10 02:30:00.6', TIMESTAMP_NTZ '2024-03-10 02:30:00.4')) AS t")
+            found.add(tuple(r[0] for r in rows.select(round_to_second(rows.t).cast("string")).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found == {("2024-03-10 02:30:01", "2024-03-10 02:30:00")}
+
+
+def test_new_load_does_not_resume_old_tables(spark, tiny, tmp_path):
+    from adpulse.plans import load
+    from adpulse.runtime import write_marker
+    from adpulse.sources.tables import RawInputs
+
+    raw, target = RawInputs.load(spark, tiny, with_feed=False), str(tmp_path / "load")
+    clean = {r.table_name: r.row_count for r in load.full_import(spark, raw, target).collect()}
+    # An old load that had fewer clicks.
+    few = spark.read.parquet(load.table_path(target, "clicks")).limit(3).collect()
+    schema = spark.read.parquet(load.table_path(target, "clicks")).schema
+    spark.createDataFrame(few, schema).write.mode("overwrite").parquet(load.table_path(target, "clicks"))
+    write_marker(spark, f"{load.table_path(target, 'clicks')}/{load.MARKER}", "3")
+
+    class Stopped(Exception):
+        pass
+
+    def stop(*_):
+        raise Stopped
+
+    builders = load._builders
+    load._builders = lambda inputs: builders(inputs) | {"campaigns": stop}
+    try:
+        load.full_import(spark, raw, target)
+    except Stopped:
+        pass
+    finally:
+        load._builders = builders
+    assert {r.table_name: r.row_count for r in load.resume_full_import(spark, raw, target).collect()} == clean
