@@ -19,7 +19,7 @@ class Training:
 
     buckets: int = 1 << 20
     sample_rows: int = 24_000
-    shards: int = 6
+    shard_rows: int = 4_000
     passes: int = 3
     alpha: float = 0.3
     beta: float = 1.0
@@ -59,10 +59,11 @@ def fit(examples: DataFrame, features: Featurizer, how: Training = Training()) -
     """Learn weights, the bias last, from ``examples`` (``doc_id``, ``text``, ``label`` 0 or 1).
 
     ``examples`` must be bounded (see ``sample_labels``).  Its rows are dealt
-    by id over a fixed number of shards; each shard trains a model in one task, and the
-    models are averaged.  Without examples all weights are zero.
+    by id over shards of about ``shard_rows``; each shard trains a model in one task,
+    and the models are averaged.  Without examples all weights are zero.
     """
-    shard = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(how.shards))
+    shards = -(-examples.select("doc_id").count() // how.shard_rows)
+    shard = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(max(1, shards)))
     models = (
         examples.select(shard.alias("shard"), "text", F.col("label").cast("double").alias("label"))
         .groupBy("shard").applyInArrow(_fit_shard(features, how), "weights binary").collect()
