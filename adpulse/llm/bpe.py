@@ -10,6 +10,7 @@ lists and ids travel compressed, a few bytes per word.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -220,9 +221,8 @@ def encode(
 
 def id_pieces(tokenizer: str) -> pa.Array:
     """The id-to-piece table: the piece of id ``i`` is element ``i``; gaps are null."""
-    from tokenizers import Tokenizer
-
-    vocabulary = Tokenizer.from_str(tokenizer).get_vocab(with_added_tokens=True)
+    content = json.loads(tokenizer)
+    vocabulary = content["model"]["vocab"] | {x["content"]: x["id"] for x in content["added_tokens"]}
     pieces: list[str | None] = [None] * (max(vocabulary.values()) + 1)
     for piece, number in vocabulary.items():
         pieces[number] = piece
