@@ -98,10 +98,9 @@ def text_evidence(text: Column, model: TextModel, markup: bool = False) -> Colum
     return score(text)
 
 
-def _softmax(values: list[Column]) -> list[Column]:
-    top = F.greatest(*values) if len(values) > 1 else values[0]
-    total = sum((F.exp(v - top) for v in values), F.lit(0.0))
-    return [F.exp(v - top) / total for v in values]
+def _above_best(scores: Column, best: Column) -> Column:
+    """Sum of each score's likelihood as a share of the best one's; its inverse is the best one's posterior."""
+    return F.aggregate(scores, F.lit(0.0), lambda total, x: total + F.exp(x - best))
 
 
 def identify(
@@ -123,7 +122,9 @@ def identify(
         F.col(id_col).alias("_id"), F.lower(declared).alias("_declared"), F.lower(suffix).alias("_suffix"),
         F.lower(host).alias("_host"), text_evidence(text, model, markup).alias("_text"),
     )
-    seen = seen.select("*", *[p.alias(f"p{k}") for k, p in enumerate(_softmax([F.col("_text")[k] for k in ks]))]).checkpoint()
+    seen = seen.withColumn("_best", F.array_max("_text")).withColumn("_sum", _above_best(F.col("_text"), F.col("_best")))
+    seen = seen.select("*", *[(F.exp(F.col("_text")[k] - F.col("_best")) / F.col("_sum")).alias(f"p{k}") for k in ks])
+    seen = seen.drop("_best", "_sum").checkpoint()
 
     def habits(key: str, name: str) -> DataFrame:
         sums = [F.sum(f"p{k}").alias(f"{name}{k}") for k in ks]
@@ -146,10 +147,10 @@ def identify(
         # P(declared | language) up to a factor that all languages share.
         said = F.log(smoothed("d", k, whole) / whole)
         scores.append(F.col("_text")[k] + F.log(prior) + said)
-    out = out.select("_id", "_text", F.array(*_softmax(scores)).alias("_posterior"))
+    out = out.select("_id", "_text", F.array(*scores).alias("_scores")).withColumn("_best", F.array_max("_scores"))
     names = F.array(*map(F.lit, model.languages))
-    confidence = F.array_max("_posterior")
-    best = names[F.array_position("_posterior", confidence).cast("int") - 1]
+    confidence = 1 / _above_best(F.col("_scores"), F.col("_best"))
+    best = names[F.array_position("_scores", F.col("_best")).cast("int") - 1]
     by_text = names[F.array_position("_text", F.array_max("_text")).cast("int") - 1]
     return out.select(
         F.col("_id").alias(id_col), F.when(confidence >= least, best).otherwise(UNDETERMINED).alias("language"),
