@@ -12,9 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adpulse.plans import analytics, approx, engagement, quality, reports, warehouse
-from adpulse.plans.load import full_import as _full_import
-from adpulse.plans.merge import merge_event_feed as _merge_event_feed
+from adpulse.plans import analytics, approx, engagement, load, merge, quality, reports, warehouse
 from adpulse.runtime import checkpoint_dir, scratch_path
 from adpulse.sinks import write_csv, write_json
 from adpulse.sources.feed import parse_feed
@@ -35,36 +33,65 @@ def _docs(spark: SparkSession, root: str) -> DataFrame:
     return engagement.engagement_impressions(raw.ad_events, raw.users, raw.campaigns)
 
 
+def _written(spark: SparkSession, name: str, rows: DataFrame, **beside: DataFrame) -> DataFrame:
+    """Write a table to a new folder below the checkpoint folder and return the stored rows.
+
+    Results that belong to it, such as its rejected lines, are written beside it.
+    """
+    path = scratch_path(spark, name)
+    for part, content in {name: rows, **beside}.items():
+        content.write.parquet(f"{path}/{part}")
+    return spark.read.parquet(f"{path}/{name}")
+
+
+def _loaded(spark: SparkSession, raw: RawInputs, name: str) -> str:
+    """Load the six tables into a new folder and return its path."""
+    target = scratch_path(spark, name)
+    load.full_import(spark, raw, target)
+    return target
+
+
 # ----------------------------------------------------------- relational load
 
 def advertiser_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.advertiser_dimension(load_table(spark, root, "campaigns"))
+    return _written(spark, "advertisers", warehouse.advertiser_dimension(load_table(spark, root, "campaigns")))
 
 
 def campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).campaigns
+    """The campaign table, written with its rejected lines and the advertiser names that match nothing."""
+    campaigns = load_table(spark, root, "campaigns")
+    advertisers = warehouse.advertiser_dimension(campaigns)
+    return _written(
+        spark, "campaigns", warehouse.campaign_dimension(campaigns, advertisers),
+        rejected=warehouse.campaign_rejects(campaigns, advertisers),
+        unresolved_names=warehouse.unresolved_advertiser_names(campaigns, advertisers),
+    )
 
 
 def user_dimension(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.user_dimension(load_table(spark, root, "users"))
+    users = load_table(spark, root, "users")
+    return _written(spark, "users", warehouse.user_dimension(users), rejected=warehouse.user_rejects(users))
 
 
 def user_interests(spark: SparkSession, root: str) -> DataFrame:
     users = load_table(spark, root, "users")
-    return warehouse.user_interests(users, warehouse.user_dimension(users))
+    return _written(spark, "user_interests", warehouse.user_interests(users, warehouse.user_dimension(users)))
 
 
 def impression_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).ad_events
+    raw, wh = _raw(spark, root), _wh(spark, root)
+    rejected = warehouse.impression_rejects(raw.ad_events, raw.campaigns, wh.campaigns, wh.users)
+    return _written(spark, "ad_events", wh.ad_events, rejected=rejected)
 
 
 def click_facts(spark: SparkSession, root: str) -> DataFrame:
-    return _wh(spark, root).clicks
+    """The click table, written with a click_id; returned without it."""
+    return _written(spark, "clicks", warehouse.number_clicks(_wh(spark, root).clicks)).drop("click_id")
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    return warehouse.rejected_rows(raw.ad_events, raw.campaigns, raw.users)
+    return _written(spark, "rejected", warehouse.rejected_rows(raw.ad_events, raw.campaigns, raw.users, _wh(spark, root)))
 
 
 def advertiser_name_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -73,11 +100,13 @@ def advertiser_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def erase_users_cascade(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.erase_users_cascade(_wh(spark, root))[1]
+    """The interests left after the erasure, written together with the users left."""
+    users, interests = analytics.erase_users_cascade(_wh(spark, root))
+    return _written(spark, "user_interests", interests, users=users)
 
 
 def full_import(spark: SparkSession, root: str) -> DataFrame:
-    return _full_import(spark, _raw(spark, root), scratch_path(spark, "full-import"))
+    return load.full_import(spark, _raw(spark, root), scratch_path(spark, "full-import"))
 
 
 # ------------------------------------------------------------------- reports
@@ -115,7 +144,15 @@ def ctr_in_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_bundle(spark: SparkSession, root: str) -> DataFrame:
-    return reports.report_bundle(_wh(spark, root), scratch_path(spark, "report-bundle"))
+    """All reports over one load of the tables."""
+    wh = load.stored_warehouse(spark, _loaded(spark, _raw(spark, root), "report-tables"))
+    return reports.report_bundle(wh, scratch_path(spark, "report-bundle"))
+
+
+def interest_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Which interest groups each advertiser reaches, asked in SQL over the stored tables."""
+    load.open_sql(spark, _loaded(spark, _raw(spark, root), "sql-tables"))
+    return spark.sql(analytics.INTEREST_AUDIENCE_QUERY)
 
 
 # ----------------------------------------------------------------- analytics
@@ -192,13 +229,21 @@ def campaign_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
     return analytics.campaign_audience_overlap(_wh(spark, root))
 
 
+def campaign_frequency_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.campaign_frequency_distribution(_wh(spark, root))
+
+
+def campaign_reach_growth(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.campaign_reach_growth(_wh(spark, root))
+
+
 def targeting_match_ctr(spark: SparkSession, root: str) -> DataFrame:
     return analytics.targeting_match_ctr(_wh(spark, root))
 
 
 def user_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
-    return engagement.user_engagement_summary(wh.ad_events, wh.clicks)
+    return engagement.user_engagement_summary(wh.ad_events, wh.flagged_clicks)
 
 
 # ---------------------------------------------------------------- sketches
@@ -316,18 +361,17 @@ def late_event_audit(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ delivered feed
 
 def parse_event_feed(spark: SparkSession, root: str) -> DataFrame:
-    return parse_feed(load_table(spark, root, "event_feed"))[0]
+    rows, rejected = parse_feed(load_table(spark, root, "event_feed"))
+    return _written(spark, "feed", rows, rejected=rejected)
 
 
 def event_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return parse_feed(load_table(spark, root, "event_feed"))[1]
+    return _written(spark, "rejected_feed", parse_feed(load_table(spark, root, "event_feed"))[1])
 
 
 def merge_event_feed(spark: SparkSession, root: str) -> DataFrame:
     raw = RawInputs.load(spark, root)
-    wh = warehouse.build_warehouse(raw.ad_events, raw.campaigns, raw.users)
-    parsed = parse_feed(raw.event_feed)[0]
-    return _merge_event_feed(wh.ad_events, parsed, raw.campaigns, wh.campaigns, wh.users)
+    return merge.merge_event_feed(spark, _loaded(spark, raw, "merge"), *parse_feed(raw.event_feed), raw.campaigns)
 
 
 def impression_day_counts(spark: SparkSession, root: str) -> DataFrame:

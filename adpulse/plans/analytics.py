@@ -21,7 +21,7 @@ def with_clicked(facts: DataFrame, clicks: DataFrame) -> DataFrame:
 
 
 def campaign_daily_performance(wh: Warehouse) -> DataFrame:
-    rows = with_clicked(wh.ad_events, wh.clicks)
+    rows = with_clicked(wh.ad_events, wh.flagged_clicks)
     return rows.groupBy("campaign_id", F.to_date("event_time").alias("event_date")).agg(
         F.count(F.lit(1)).cast("bigint").alias("impressions"),
         F.sum("clicked").cast("bigint").alias("clicked"),
@@ -32,7 +32,7 @@ def campaign_daily_performance(wh: Warehouse) -> DataFrame:
 
 def rolling_7day_ctr(wh: Warehouse, days: int = 7) -> DataFrame:
     """Trailing-window CTR per campaign and serving day (window over daily totals)."""
-    daily = with_clicked(wh.ad_events, wh.clicks).groupBy(
+    daily = with_clicked(wh.ad_events, wh.flagged_clicks).groupBy(
         "campaign_id", F.to_date("event_time").alias("event_date")
     ).agg(F.count(F.lit(1)).alias("n"), F.sum("clicked").alias("c"))
     w = Window.partitionBy("campaign_id").orderBy(F.unix_date("event_date")).rangeBetween(-(days - 1), 0)
@@ -44,7 +44,7 @@ def rolling_7day_ctr(wh: Warehouse, days: int = 7) -> DataFrame:
 
 
 def _per_user_activity(wh: Warehouse) -> DataFrame:
-    return with_clicked(wh.ad_events, wh.clicks).groupBy("user_id").agg(
+    return with_clicked(wh.ad_events, wh.flagged_clicks).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("impressions"), F.sum("clicked").alias("clicked")
     )
 
@@ -166,7 +166,7 @@ def demographic_ctr(wh: Warehouse) -> DataFrame:
 
 def click_latency(wh: Warehouse) -> DataFrame:
     """Fastest, lower-median and slowest click latency per campaign (exact, via value counts)."""
-    rows = wh.clicks.join(wh.ad_events.select("event_id", "campaign_id", "event_time"), "event_id")
+    rows = wh.flagged_clicks.join(wh.ad_events.select("event_id", "campaign_id", "event_time"), "event_id")
     lat = F.timestamp_diff("SECOND", F.col("event_time"), F.col("click_timestamp"))
     rows = rows.withColumn("latency", lat)
     return rows.groupBy("campaign_id").agg(
@@ -210,7 +210,7 @@ def events_outside_flight(wh: Warehouse) -> DataFrame:
 
 
 def top_campaigns_per_advertiser(wh: Warehouse, k: int = 3) -> DataFrame:
-    per_campaign = with_clicked(wh.ad_events, wh.clicks).groupBy("campaign_id").agg(F.sum("clicked").alias("clicked"))
+    per_campaign = with_clicked(wh.ad_events, wh.flagged_clicks).groupBy("campaign_id").agg(F.sum("clicked").alias("clicked"))
     rows = per_campaign.join(wh.campaigns.select("campaign_id", "advertiser_id"), "campaign_id")
     top = top_per_group(rows, ["advertiser_id"], [F.desc("clicked"), "campaign_id"], k, rank_col="rank")
     return top.select("advertiser_id", "campaign_id", F.col("clicked").cast("bigint"), F.col("rank").cast("int"))
@@ -229,7 +229,7 @@ def advertiser_campaign_rollup(wh: Warehouse) -> DataFrame:
 
 
 def targeting_match_ctr(wh: Warehouse) -> DataFrame:
-    rows = with_clicked(wh.ad_events, wh.clicks).join(
+    rows = with_clicked(wh.ad_events, wh.flagged_clicks).join(
         wh.campaigns.select("campaign_id", "targeting_criteria"), "campaign_id"
     ).withColumn("_cat", fold(second_part(F.col("targeting_criteria"))))
     held = wh.user_interests.select("user_id", fold(F.col("interest")).alias("_cat")).distinct().withColumn(
@@ -242,6 +242,47 @@ def targeting_match_ctr(wh: Warehouse) -> DataFrame:
     return agg.withColumn("ctr", ratio(F.col("clicked"), F.col("impressions")))
 
 
+def campaign_frequency_distribution(wh: Warehouse, top: int = 10) -> DataFrame:
+    """Users per campaign and number of its impressions they saw; ``top`` stands for that many or more."""
+    seen = wh.ad_events.groupBy("campaign_id", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    return seen.groupBy("campaign_id", F.least("n", F.lit(top)).cast("int").alias("frequency")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+
+
+def campaign_reach_growth(wh: Warehouse) -> DataFrame:
+    """Users, first-time users and users so far of every campaign on each day with impressions."""
+    days = wh.ad_events.select("campaign_id", "user_id", F.to_date("event_time").alias("event_date")).distinct()
+    first = F.min("event_date").over(Window.partitionBy("campaign_id", "user_id"))
+    daily = days.withColumn("_new", (F.col("event_date") == first).cast("int")).groupBy("campaign_id", "event_date").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("_new").alias("new_users")
+    )
+    so_far = Window.partitionBy("campaign_id").orderBy("event_date")
+    return daily.withColumn("reach", F.sum("new_users").over(so_far))
+
+
+#: Spark SQL over the stored tables: which interest groups each advertiser reaches, and at what cost.
+#: Impressions are added up per advertiser and user before the user's interests multiply them.
+INTEREST_AUDIENCE_QUERY = """
+WITH interest_groups AS (
+  SELECT interest COLLATE UNICODE_CI_AI AS name_group, min(interest) AS interest
+  FROM user_interests GROUP BY interest COLLATE UNICODE_CI_AI
+), reached AS (
+  SELECT c.advertiser_id, e.user_id, count(*) AS impressions, count(k.event_id) AS clicked, sum(e.ad_cost) AS spend
+  FROM ad_events e JOIN campaigns c ON c.campaign_id = e.campaign_id
+  LEFT JOIN (SELECT DISTINCT event_id FROM clicks) k ON k.event_id = e.event_id
+  GROUP BY c.advertiser_id, e.user_id
+)
+SELECT a.advertiser_id, a.advertiser_name, g.interest, count(*) AS users, sum(r.impressions) AS impressions,
+       sum(r.clicked) AS clicked, CAST(sum(r.spend) AS DECIMAL(18,2)) AS spend
+FROM reached r
+JOIN user_interests i ON i.user_id = r.user_id
+JOIN interest_groups g ON g.name_group = i.interest COLLATE UNICODE_CI_AI
+JOIN advertisers a ON a.advertiser_id = r.advertiser_id
+GROUP BY a.advertiser_id, a.advertiser_name, g.interest
+"""
+
+
 def erase_users_cascade(wh: Warehouse, min_age: int = 13) -> tuple[DataFrame, DataFrame]:
     """(remaining users, remaining user_interests) after erasing under-age users without impressions."""
     erased = wh.users.where(F.col("age") < min_age).select("user_id").join(
@@ -524,3 +565,33 @@ WHERE user_id NOT IN (
   WHERE age < 13 AND user_id NOT IN (SELECT user_id FROM stored_ad_events)
 )
 """
+
+CAMPAIGN_FREQUENCY_DISTRIBUTION_SQL = """
+SELECT campaign_id, least(n, 10)::INT AS frequency, count(*) AS users
+FROM (SELECT campaign_id, user_id, count(*) AS n FROM stored_ad_events GROUP BY ALL)
+GROUP BY ALL
+"""
+
+CAMPAIGN_REACH_GROWTH_SQL = """
+WITH days AS (SELECT DISTINCT campaign_id, user_id, event_time::DATE AS event_date FROM stored_ad_events),
+firsts AS (SELECT campaign_id, user_id, min(event_date) AS first_date FROM days GROUP BY ALL)
+SELECT d.campaign_id, d.event_date, count(*) AS users,
+       count(*) FILTER (f.first_date = d.event_date) AS new_users,
+       (SELECT count(*) FROM firsts x WHERE x.campaign_id = d.campaign_id AND x.first_date <= d.event_date) AS reach
+FROM days d JOIN firsts f USING (campaign_id, user_id)
+GROUP BY d.campaign_id, d.event_date
+"""
+
+INTEREST_AUDIENCE_SQL = """
+SELECT a.advertiser_id, a.advertiser_name, g.interest, count(DISTINCT e.user_id) AS users, count(*) AS impressions,
+       count(*) FILTER (e.event_id IN (SELECT event_id FROM stored_clicks)) AS clicked,
+       sum(e.ad_cost)::DECIMAL(18,2) AS spend
+FROM stored_ad_events e
+JOIN stored_campaigns c USING (campaign_id)
+JOIN stored_advertisers a USING (advertiser_id)
+JOIN stored_user_interests i ON i.user_id = e.user_id
+JOIN (
+  SELECT lower(strip_accents(interest)) AS name_group, min(interest) AS interest FROM stored_user_interests GROUP BY 1
+) g ON g.name_group = lower(strip_accents(i.interest))
+GROUP BY ALL
+"""

@@ -43,13 +43,13 @@ def _ctr_by_campaign(paired: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def top_campaigns_by_ctr(wh: Warehouse, k: int = 5) -> DataFrame:
     """The k campaigns with the highest rounded CTR (ties: lower campaign_id)."""
-    out = _ctr_by_campaign(paired_impressions(wh.ad_events, wh.clicks), wh.campaigns)
+    out = _ctr_by_campaign(paired_impressions(wh.ad_events, wh.flagged_clicks), wh.campaigns)
     return out.orderBy(F.desc("ctr"), "campaign_id").limit(k)
 
 
 def top_advertisers_by_spend(wh: Warehouse, k: int = 10) -> DataFrame:
     """The k advertisers with the largest spend over impression-click pairs."""
-    paired = paired_impressions(wh.ad_events, wh.clicks).join(
+    paired = paired_impressions(wh.ad_events, wh.flagged_clicks).join(
         wh.campaigns.select("campaign_id", "advertiser_id"), "campaign_id"
     )
     agg = paired.groupBy("advertiser_id").agg(
@@ -67,7 +67,7 @@ def top_advertisers_by_spend(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def campaign_cpc_cpm(wh: Warehouse) -> DataFrame:
     """Cost per click (null without clicks) and per thousand impressions, per campaign."""
-    paired = paired_impressions(wh.ad_events, wh.clicks)
+    paired = paired_impressions(wh.ad_events, wh.flagged_clicks)
     agg = paired.groupBy("campaign_id").agg(
         F.sum(F.col("ad_cost") * F.col("pairs").cast("decimal(12,0)")).alias("cost"),
         F.sum("pairs").alias("impressions"),
@@ -95,7 +95,7 @@ def top_users_by_clicks(wh: Warehouse, k: int = 10) -> DataFrame:
     """The k users with the most click rows, with their home profile."""
     per_user = (
         wh.ad_events.select("event_id", "user_id")
-        .join(click_counts(wh.clicks), "event_id")
+        .join(click_counts(wh.flagged_clicks), "event_id")
         .groupBy("user_id")
         .agg(F.sum("click_rows").alias("clicks"))
     )
@@ -117,7 +117,7 @@ def campaigns_near_budget_limit(wh: Warehouse, threshold: str = "0.8") -> DataFr
 
 def device_ctr(wh: Warehouse) -> DataFrame:
     """CTR per device."""
-    paired = paired_impressions(wh.ad_events, wh.clicks)
+    paired = paired_impressions(wh.ad_events, wh.flagged_clicks)
     agg = paired.groupBy("device").agg(F.sum("pairs").alias("impressions"), F.sum("click_rows").alias("clicks"))
     return agg.select(
         "device", F.col("impressions").cast("bigint"), F.col("clicks").cast("bigint"),
@@ -130,7 +130,7 @@ def ctr_in_date_range(wh: Warehouse, date1: dt.date = dt.date(2024, 3, 10), date
     lo = dt.datetime.combine(date1, dt.time())
     hi = dt.datetime.combine(date2, dt.time())
     facts = wh.ad_events.where(F.col("event_time").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
-    return _ctr_by_campaign(paired_impressions(facts, wh.clicks), wh.campaigns)
+    return _ctr_by_campaign(paired_impressions(facts, wh.flagged_clicks), wh.campaigns)
 
 
 REPORTS = {

@@ -255,22 +255,26 @@ def impression_rejects(ad_events: DataFrame, campaigns: DataFrame, campaign_dim:
     )
 
 
-def click_facts(ad_events: DataFrame, campaigns: DataFrame, facts: DataFrame) -> DataFrame:
-    """(event_id, click_timestamp) of every flagged, timed row of an accepted impression."""
+def flagged_clicks(ad_events: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """(event_id, click_timestamp) of every flagged, timed row with a known campaign, its impression stored or not."""
     flagged = ad_events.where(F.col("was_clicked") & F.col("click_time").isNotNull()).select(
         "event_id", "campaign_name", "click_time"
     )
     resolved = flagged.join(campaign_name_map(campaigns), on="campaign_name", how="inner").where(
         F.col("_resolved_id").isNotNull()
     )
-    accepted = resolved.join(facts.select("event_id"), on="event_id", how="left_semi")
-    return accepted.select("event_id", round_to_second(F.col("click_time")).alias("click_timestamp"))
+    return resolved.select("event_id", round_to_second(F.col("click_time")).alias("click_timestamp"))
+
 
+def click_facts(ad_events: DataFrame, campaigns: DataFrame, facts: DataFrame) -> DataFrame:
+    """The flagged clicks of stored impressions."""
+    return flagged_clicks(ad_events, campaigns).join(facts.select("event_id"), on="event_id", how="left_semi")
 
-def number_clicks(clicks: DataFrame) -> DataFrame:
-    """Add a surrogate click_id 1, 2, ... (ordered by event and time)."""
+
+def number_clicks(clicks: DataFrame, start: int = 1) -> DataFrame:
+    """Add a surrogate click_id start, start + 1, ... (ordered by event and time)."""
     keyed = clicks.withColumn("_tie", F.monotonically_increasing_id())
-    return dense_number(keyed, ["event_id", "click_timestamp", "_tie"], "click_id").drop("_tie").select(
+    return dense_number(keyed, ["event_id", "click_timestamp", "_tie"], "click_id", start).drop("_tie").select(
         "click_id", "event_id", "click_timestamp"
     )
 
@@ -279,7 +283,12 @@ def number_clicks(clicks: DataFrame) -> DataFrame:
 
 @dataclass
 class Warehouse:
-    """The six related tables, as DataFrames."""
+    """The six related tables, as DataFrames.
+
+    ``flagged_clicks`` may also hold clicks of impressions that are not stored.
+    Reports that join clicks to ``ad_events`` read it, so that the log is not
+    validated a second time only to limit the clicks.
+    """
 
     advertisers: DataFrame
     campaigns: DataFrame
@@ -287,6 +296,7 @@ class Warehouse:
     user_interests: DataFrame
     ad_events: DataFrame
     clicks: DataFrame
+    flagged_clicks: DataFrame
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
@@ -301,18 +311,16 @@ def build_warehouse(ad_events: DataFrame, campaigns: DataFrame, users: DataFrame
     return Warehouse(
         advertisers=adv, campaigns=camp, users=usr, user_interests=user_interests(users, usr),
         ad_events=facts, clicks=click_facts(ad_events, campaigns, facts),
+        flagged_clicks=flagged_clicks(ad_events, campaigns),
     )
 
 
-def rejected_rows(ad_events: DataFrame, campaigns: DataFrame, users: DataFrame) -> DataFrame:
+def rejected_rows(ad_events: DataFrame, campaigns: DataFrame, users: DataFrame, wh: Warehouse) -> DataFrame:
     """Every raw line that fails a rule of the campaign, user or impression table."""
-    adv = advertiser_dimension(campaigns)
-    camp = campaign_dimension(campaigns, adv)
-    usr = user_dimension(users)
     return (
-        campaign_rejects(campaigns, adv)
+        campaign_rejects(campaigns, wh.advertisers)
         .unionByName(user_rejects(users))
-        .unionByName(impression_rejects(ad_events, campaigns, camp, usr))
+        .unionByName(impression_rejects(ad_events, campaigns, wh.campaigns, wh.users))
     )
 
 

@@ -76,6 +76,8 @@ def test_clicks_as_a_multiset(both):
     (analytics.campaign_pacing, analytics.CAMPAIGN_PACING_SQL, ["campaign_id"]),
     (analytics.high_frequency_traffic, analytics.HIGH_FREQUENCY_TRAFFIC_SQL, ["user_id"]),
     (analytics.budget_exhaustion_time, analytics.BUDGET_EXHAUSTION_TIME_SQL, ["campaign_id"]),
+    (analytics.campaign_frequency_distribution, analytics.CAMPAIGN_FREQUENCY_DISTRIBUTION_SQL, ["campaign_id", "frequency"]),
+    (analytics.campaign_reach_growth, analytics.CAMPAIGN_REACH_GROWTH_SQL, ["campaign_id", "event_date"]),
 ])
 def test_report(both, fn, sql, key):
     wh, con = both
@@ -95,6 +97,7 @@ def raw_con(data_root):
     ("rejected_rows", _over_stored(warehouse.REJECTED_ROWS_SQL), None),
     ("advertiser_name_variants", _over_stored(warehouse.ADVERTISER_NAME_VARIANTS_SQL), ["advertiser_name"]),
     ("erase_users_cascade", _over_stored(analytics.ERASE_USERS_CASCADE_SQL), ["user_id", "interest"]),
+    ("interest_audience", _over_stored(analytics.INTEREST_AUDIENCE_SQL), ["advertiser_id", "interest"]),
     ("table_profile", quality.TABLE_PROFILE_SQL, ["table_name"]),
     ("data_quality_summary", quality.DATA_QUALITY_SUMMARY_SQL, ["table_name", "column_name"]),
     ("unresolved_campaign_names", quality.UNRESOLVED_CAMPAIGN_NAMES_SQL, ["campaign_name"]),
