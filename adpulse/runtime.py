@@ -61,6 +61,15 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_marker(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small text file that appears in ``folder`` only once it is whole."""
+    write_marker(spark, f"{folder}/_{name}", text)
+    fs, hidden = _fs_and_path(spark, f"{folder}/_{name}")
+    _, shown = _fs_and_path(spark, f"{folder}/{name}")
+    if not fs.rename(hidden, shown):
+        raise OSError(f"cannot publish {folder}/{name}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
