@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adpulse.plans import analytics, approx, engagement, load, merge, quality, reports, warehouse
+from adpulse.plans import analytics, approx, engagement, load, merge, quality, reports, restatement, warehouse
 from adpulse.runtime import checkpoint_dir, scratch_path
 from adpulse.sinks import write_csv, write_json
 from adpulse.sources.feed import parse_feed
@@ -241,6 +241,12 @@ def targeting_match_ctr(spark: SparkSession, root: str) -> DataFrame:
     return analytics.targeting_match_ctr(_wh(spark, root))
 
 
+def corrected_costs(spark: SparkSession, root: str) -> DataFrame:
+    """Campaign spend as stored and with the costs of corrected deliveries."""
+    raw = _raw(spark, root)
+    return restatement.corrected_costs(raw.ad_events, raw.campaigns, _wh(spark, root))
+
+
 def user_engagement_summary(spark: SparkSession, root: str) -> DataFrame:
     wh = _wh(spark, root)
     return engagement.user_engagement_summary(wh.ad_events, wh.flagged_clicks)
@@ -319,6 +325,21 @@ def top_ad_categories(spark: SparkSession, root: str) -> DataFrame:
     return _exported(spark, engagement.top_ad_categories(_docs(spark, root)), "top_ad_categories", "csv")
 
 
+def user_activity_report(spark: SparkSession, root: str, user_id: int = 100_000_000) -> DataFrame:
+    """Answer a request about one user from stored engagement documents, and export what the user did.
+
+    The interactions and last sessions go out as JSON, the top categories as CSV.
+    """
+    path = scratch_path(spark, "user_activity")
+    engagement.store_documents(_docs(spark, root), f"{path}/documents")
+    stored = spark.read.parquet(f"{path}/documents")
+    own = stored.where(F.col("user_id") == user_id)
+    write_json(engagement.user_interactions(own), f"{path}/interactions")
+    write_json(engagement.last_five_sessions(own), f"{path}/last_sessions")
+    write_csv(engagement.top_ad_categories(own), f"{path}/top_categories", keep_empty=True)
+    return engagement.user_activity(stored, user_id)
+
+
 # ------------------------------------------------------------ load health
 
 def _raw_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

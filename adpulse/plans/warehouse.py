@@ -326,9 +326,9 @@ def rejected_rows(ad_events: DataFrame, campaigns: DataFrame, users: DataFrame,
 
 # Reference SQL (DuckDB dialect) over the raw inputs ad_events, campaigns and
 # users: the six validated tables as common table expressions named
-# stored_<table>; ``first_arrivals`` is the winning raw row of each stored
-# impression, with its click flag.  Report SQL is stated over these names, so a report's
-# reference is this prefix followed by ``SELECT * FROM (<report SQL>)``.
+# stored_<table>; ``accepted_arrivals`` holds every valid raw impression row, and
+# ``first_arrivals`` the winning one of each stored impression, with its click flag.
+# Report SQL is stated over these names, so a report's reference is this prefix followed by ``SELECT * FROM (<report SQL>)``.
 # Name grouping uses lower-cased, accent-stripped text, which agrees with the
 # root collation at primary strength on the names and places of the inputs.
 STORED_TABLES_SQL = """
@@ -389,30 +389,29 @@ resolved_names AS (
   SELECT campaign_name, arg_max_null(campaign_id, line_no) AS resolved_id
   FROM campaigns WHERE campaign_name IS NOT NULL GROUP BY campaign_name
 ),
+accepted_arrivals AS (
+  SELECT e.event_id, m.resolved_id::INT AS campaign_id, e.user_id,
+         CASE lower(e.device) WHEN 'mobile' THEN 'Mobile' WHEN 'desktop' THEN 'Desktop' ELSE 'Tablet' END AS device,
+         e.location,
+         date_trunc('second', e.event_time)
+           + CASE WHEN microsecond(e.event_time) % 1000000 >= 500000 THEN INTERVAL 1 SECOND
+                  ELSE INTERVAL 0 SECOND END AS event_time,
+         e.bid_amount::DECIMAL(8,2) AS bid_amount, e.ad_cost::DECIMAL(8,2) AS ad_cost,
+         e.ad_revenue::DECIMAL(8,2) AS ad_revenue,
+         coalesce(e.was_clicked, false) AND e.click_time IS NOT NULL AS clicked, e.received_at,
+         row_number() OVER (PARTITION BY e.event_id ORDER BY e.received_at) AS rn
+  FROM ad_events e JOIN resolved_names m ON m.campaign_name = e.campaign_name
+  WHERE m.resolved_id IN (SELECT campaign_id FROM stored_campaigns)
+    AND e.user_id IN (SELECT user_id FROM stored_users)
+    AND length(e.event_id) <= 36
+    AND lower(e.device) IN ('mobile', 'desktop', 'tablet')
+    AND e.location IS NOT NULL AND length(e.location) <= 50
+    AND e.event_time IS NOT NULL
+    AND abs(e.bid_amount) < 1000000 AND abs(e.ad_cost) < 1000000
+    AND (e.ad_revenue IS NULL OR abs(e.ad_revenue) < 1000000)
+),
 first_arrivals AS (
-  SELECT *
-  FROM (
-    SELECT e.event_id, m.resolved_id::INT AS campaign_id, e.user_id,
-           CASE lower(e.device) WHEN 'mobile' THEN 'Mobile' WHEN 'desktop' THEN 'Desktop' ELSE 'Tablet' END AS device,
-           e.location,
-           date_trunc('second', e.event_time)
-             + CASE WHEN microsecond(e.event_time) % 1000000 >= 500000 THEN INTERVAL 1 SECOND
-                    ELSE INTERVAL 0 SECOND END AS event_time,
-           e.bid_amount::DECIMAL(8,2) AS bid_amount, e.ad_cost::DECIMAL(8,2) AS ad_cost,
-           e.ad_revenue::DECIMAL(8,2) AS ad_revenue,
-           coalesce(e.was_clicked, false) AND e.click_time IS NOT NULL AS clicked, e.received_at,
-           row_number() OVER (PARTITION BY e.event_id ORDER BY e.received_at) AS rn
-    FROM ad_events e JOIN resolved_names m ON m.campaign_name = e.campaign_name
-    WHERE m.resolved_id IN (SELECT campaign_id FROM stored_campaigns)
-      AND e.user_id IN (SELECT user_id FROM stored_users)
-      AND length(e.event_id) <= 36
-      AND lower(e.device) IN ('mobile', 'desktop', 'tablet')
-      AND e.location IS NOT NULL AND length(e.location) <= 50
-      AND e.event_time IS NOT NULL
-      AND abs(e.bid_amount) < 1000000 AND abs(e.ad_cost) < 1000000
-      AND (e.ad_revenue IS NULL OR abs(e.ad_revenue) < 1000000)
-  )
-  WHERE rn = 1
+  SELECT * FROM accepted_arrivals WHERE rn = 1
 ),
 stored_ad_events AS (
   SELECT event_id, campaign_id, user_id, device, location, event_time, bid_amount, ad_cost, ad_revenue

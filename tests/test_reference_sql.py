@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from adpulse import catalog
-from adpulse.plans import analytics, engagement, load, quality, reports, warehouse
+from adpulse.plans import analytics, engagement, load, quality, reports, restatement, warehouse
 from adpulse.plans.warehouse import STORED_TABLES_SQL, build_warehouse
 from adpulse.sources.tables import RawInputs
 
@@ -98,6 +98,7 @@ def raw_con(data_root):
     ("advertiser_name_variants", _over_stored(warehouse.ADVERTISER_NAME_VARIANTS_SQL), ["advertiser_name"]),
     ("erase_users_cascade", _over_stored(analytics.ERASE_USERS_CASCADE_SQL), ["user_id", "interest"]),
     ("interest_audience", _over_stored(analytics.INTEREST_AUDIENCE_SQL), ["advertiser_id", "interest"]),
+    ("corrected_costs", _over_stored(restatement.CORRECTED_COSTS_SQL), ["campaign_id"]),
     ("table_profile", quality.TABLE_PROFILE_SQL, ["table_name"]),
     ("data_quality_summary", quality.DATA_QUALITY_SUMMARY_SQL, ["table_name", "column_name"]),
     ("unresolved_campaign_names", quality.UNRESOLVED_CAMPAIGN_NAMES_SQL, ["campaign_name"]),
