@@ -50,8 +50,8 @@ def _cell(word: str) -> int:
 
 
 def _sums(rows: DataFrame, width: int) -> np.ndarray:
-    """Add up ``(cell, side)`` rows into a table of fixed size."""
-    table = np.zeros((width, CELLS))
+    """Add up ``(cell, side)`` rows into a table of fixed size, with one cell more for counting addresses."""
+    table = np.zeros((width, CELLS + 1))
     counted = rows.groupBy("side", "cell").agg(F.count("*").alias("n")).toPandas()
     table[counted["side"].to_numpy(int), counted["cell"].to_numpy(int)] = counted["n"]
     return table
@@ -61,15 +61,16 @@ def split_name(name: str, counts: np.ndarray, total: float) -> list[str]:
     """Split a run of letters into the likeliest words by Viterbi search under word frequencies.
 
     An unknown word costs more with every letter, so a name without known
-    words stays whole.
+    words stays whole.  The name itself counts as a word only as often as other
+    domain names have it.
     """
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
         for start in range(max(0, end - 24), end):
             word = name[start:end]
-            seen = counts[_cell(word)] if len(word) > 1 else 0
-            options.append((best[start][0] + (np.log(seen / total) if seen else -np.log(total) - 2.5 * len(word)), start))
+            seen = counts[_cell(word)] - (word == name) if len(word) > 1 else 0
+            options.append((best[start][0] + (np.log(seen / total) if seen > 0 else -np.log(total) - 2.5 * len(word)), start))
         best.append(max(options))
     words, end = [], len(name)
     while end:
@@ -90,36 +91,56 @@ def address_words(host: str, path: str, counts: np.ndarray, total: float, known:
     return words + ["/" + w for w in _LETTERS.findall(path.lower())]
 
 
+def name_words(hosts: DataFrame) -> DataFrame:
+    """The words (``word``) that stand apart in host names (``host``), each once per domain name that has it.
+
+    ``a.b.com`` and ``c.b.com`` share the domain name ``b.com``, whose words
+    count once however many pages and subdomains it has.  The last label has no words.
+    """
+    labels = hosts.distinct().select(F.split(F.regexp_replace("host", r"^.*@|:\d*$", ""), r"\.").alias("labels"))
+    size = F.size("labels")
+    ends = F.transform(F.sequence(F.lit(1), size - 1), lambda k: F.array_join(F.slice("labels", k, size), "."))
+    names = labels.where(size > 1).select(F.explode(ends).alias("name")).distinct()
+    words = F.regexp_extract_all(F.substring_index("name", ".", 1), F.lit(r"(\p{L}+)"), F.lit(1))
+    return names.select(F.explode(F.array_distinct(words)).alias("word"))
+
+
 def train_url_model(pages: DataFrame, unwanted: Sequence[str] = UNWANTED_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Word frequencies and naive Bayes weights, both counted over every address of ``pages`` (``url``).
+    """Word frequencies over all domain names, and naive Bayes weights over every address of ``pages`` (``url``).
 
     An address is an unwanted example when a word of ``unwanted`` stands apart in
-    its host name, and a wanted one otherwise.  The weights then carry over to
+    its host name, and a wanted one otherwise.  One whose host name may hide such
+    a word among others is neither.  The weights then carry over to
     names that run words together and to words that keep such company.
     """
     rows = pages.select(host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    names = F.regexp_extract_all(F.regexp_replace("host", r"\.[^.]*$", ""), F.lit(r"(\p{L}+)"), F.lit(1))
-    word = F.explode(names).alias("word")
-    counts = _sums(rows.select(word).select(F.lit(0).alias("side"), F.pmod(F.crc32("word"), F.lit(CELLS)).alias("cell")), 1)[0]
+    cell = F.pmod(F.crc32("word"), F.lit(CELLS)).alias("cell")
+    counts = _sums(name_words(rows.select("host")).select(F.lit(0).alias("side"), cell), 1)[0]
     for seed in unwanted:
         counts[_cell(seed)] += 1
     total = counts.sum()
     shared = SparkSession.active().sparkContext.broadcast(counts)
+    seeds = set(unwanted)
 
     @F.pandas_udf("array<int>")
-    def cells(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def cells(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         known: dict[str, list[str]] = {}
-        for hosts, paths in batches:
-            yield pd.Series([[_cell(w) for w in address_words(h, p, shared.value, total, known)] for h, p in zip(hosts, paths)])
+        for hosts, paths, sides in batches:
+            found = []
+            for host, path, side in zip(hosts, paths, sides):
+                words = address_words(host, path, shared.value, total, known)
+                found.append([CELLS, *map(_cell, words)] if side or seeds.isdisjoint(words) else [])
+            yield pd.Series(found)
 
+    names = F.regexp_extract_all(F.regexp_replace("host", r"\.[^.]*$", ""), F.lit(r"(\p{L}+)"), F.lit(1))
     bad = F.arrays_overlap(names, F.array(*map(F.lit, unwanted))).cast("int")
-    seen = rows.select(bad.alias("side"), F.explode(cells("host", "path")).alias("cell"))
-    tokens = _sums(seen, 2)
-    classes = {r.side: r.n for r in rows.groupBy(bad.alias("side")).agg(F.count("*").alias("n")).collect()}
+    tokens = _sums(rows.select(bad.alias("side"), F.explode(cells("host", "path", bad)).alias("cell")), 2)
+    wanted, unwelcome = tokens[:, CELLS]
+    tokens = tokens[:, :CELLS]
     vocabulary = np.count_nonzero(tokens.sum(0)) + 1
     chance = (tokens + 1) / (tokens.sum(1, keepdims=True) + vocabulary)
-    prior = np.log((classes.get(1, 0) + 1) / (classes.get(0, 0) + 1))
-    return counts, np.append(np.log(chance[1] / chance[0]), prior)
+    prior = np.log((unwelcome + 1) / (wanted + 1))
+    return counts, np.append(np.where(tokens.any(0), np.log(chance[1] / chance[0]), 0.0), prior)
 
 
 def unwanted_score(host: Column, path: Column, model: tuple[np.ndarray, np.ndarray]) -> Column:

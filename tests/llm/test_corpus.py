@@ -130,6 +130,20 @@ def test_url_rules_and_hidden_words(spark):
     assert found[82].rule is None and found[83].host == found[84].host == found[84].path == ""
 
 
+def test_joined_names_on_many_pages_are_split(spark):
+    # Made up for the test: popular hosts that run their words together, among many others.
+    rng = np.random.default_rng(3)
+    plain = ["".join(rng.choice(list("bcdfghklmnprstvz"), 7)) for _ in range(300)]
+    hosts = [f"{x}.com" for x in plain] * 3 + [f"{x}-garden.org" for x in plain[:40]] + ["garden.net", "my-garden.net"] * 50
+    hosts += [f"casino-{x}.com" for x in plain[:60]] * 5 + ["win-prizes.com", "big-win.org"]
+    joined = ["casinowin.com", "www.casinowin.com", "m.casinowin.com:8080"]
+    urls = [f"http://{h}/a" for h in hosts + joined * 400]
+    found = urlfilter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id bigint, url string"), ())
+    verdicts = {(r.host, r.verdict) for r in found.select("host", "verdict").distinct().collect()}
+    assert {(h, "block") for h in joined} <= verdicts
+    assert {("garden.net", "allow"), ("my-garden.net", "allow"), (f"{plain[50]}.com", "allow")} <= verdicts
+
+
 def test_disguised_words_are_restored(spark):
     texts = spark.createDataFrame([("you idiot are a moron and stupid " + PROSE,)] * 20, "text string")
     model = toxicity.character_model(texts)
