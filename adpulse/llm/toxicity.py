@@ -27,12 +27,16 @@ LOOK_ALIKES = {
 SIGN_COST, REPEAT_COST = 1.0, 0.2
 
 _SIGNS = re.escape("".join(LOOK_ALIKES))
-#: Spans that may be disguised: signs inside or before letters, a letter three times or more, letters set apart.
+#: Spans that may be disguised: letters with signs, a letter three times or more, letters set apart.  None has a
+#: greatest length, so no word is cut.
 _SUSPECT = re.compile(
-    rf"(?<![a-z{_SIGNS}])(?=[a-z{_SIGNS}]*[a-z])(?=[a-z{_SIGNS}]*[{_SIGNS}][a-z])[a-z{_SIGNS}]{{3,24}}"
-    r"|(?<![a-z])(?=[a-z]*([a-z])\1\1)[a-z]{4,40}"
-    rf"|(?<![a-z{_SIGNS}])(?:[a-z{_SIGNS}][ ._\-]{{1,2}}){{3,20}}[a-z{_SIGNS}](?![a-z{_SIGNS}])"
+    rf"(?<![a-z{_SIGNS}])(?=[{_SIGNS}]*+[a-z])(?=[a-z]*+[{_SIGNS}])[a-z{_SIGNS}]{{3,}}"
+    r"|(?<![a-z])(?=[a-z]*([a-z])\1\1)[a-z]{4,}"
+    rf"|(?<![a-z{_SIGNS}])(?:[a-z{_SIGNS}][ ._\-]{{1,2}}){{3,}}[a-z{_SIGNS}](?![a-z{_SIGNS}])"
 )
+#: Signs that often stand beside a word as punctuation.
+_BESIDE = "!*(|+"
+_DOUBLED = re.compile(r"(.)[ ._\-]*\1")
 _WORD = re.compile(rb"[a-z\x80-\xff]+")
 #: Codes of the character model: 0 for anything between words, 1 to 26 for letters, 27 for letters outside ASCII.
 _CODES = np.zeros(256, np.int64)
@@ -66,31 +70,74 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return np.log((counts + 5 * smooth[None]) / (counts.sum(2, keepdims=True) + 5))
 
 
-def restore(span: str, model: np.ndarray) -> str:
-    """The likeliest letters behind a span, by Viterbi decoding over its lattice of readings."""
-    beam = {(0, 0): (0.0, "")}
+def restore(span: str, model: np.ndarray, repeats: bool = True) -> str:
+    """The likeliest letters behind a span, by Viterbi decoding over its lattice of readings.
+
+    A blank between letters set apart stands for nothing or for the end of a
+    word; the words of the reading are separated by one space.  With
+    ``repeats``, a letter written again may stand for one letter.
+    """
+    # A reading is a chain of its last letter and the reading before it, so long spans take time in proportion.
+    beam: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     before = ""
-    for sign in span:
-        if sign in " ._-":
+    for sign in re.sub(r"[ ._\-]+", " ", span):
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        if sign == " ":
+            step.update(beam)
+            for (a, b), (cost, text) in beam.items():
+                total = cost - model[a, b, 0]
+                if b and ((b, 0) not in step or total < step[b, 0][0]):
+                    step[b, 0] = total, (" ", text)
+            beam = step
             continue
         readings = [(x, SIGN_COST) for x in LOOK_ALIKES[sign]] if sign in LOOK_ALIKES else [(sign, 0.0)]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, text) in beam.items():
-            options = [((b, c := ord(x) - 96), cost + extra - model[a, b, c], text + x) for x, extra in readings]
-            if sign == before:
+            options = [((b, c := ord(x) - 96), cost + extra - model[a, b, c], (x, text)) for x, extra in readings]
+            if repeats and sign == before and b:
                 options.append(((a, b), cost + REPEAT_COST, text))
             for state, total, reading in options:
                 if state not in step or total < step[state][0]:
                     step[state] = (total, reading)
         beam, before = step, sign
-    return min((cost - model[a, b, 0], text) for (a, b), (cost, text) in beam.items())[1]
+    _, text = min(((cost - model[a, b, 0], text) for (a, b), (cost, text) in beam.items()), key=lambda end: end[0])
+    letters = []
+    while text:
+        letters.append(text[0])
+        text = text[1]
+    return "".join(reversed(letters))
+
+
+def span_words(span: str, model: np.ndarray) -> set[bytes]:
+    """The words that a suspicious span may stand for.
+
+    Where words end is the least certain part of a reading, so up to three
+    neighbours also count as one word; and "as" may be "ass", so doubled letters are read both ways.
+    """
+    bare = span.strip(_BESIDE)
+    words = set()
+    for x in {span, bare} if _SUSPECT.fullmatch(bare) else {span}:
+        for repeats in (True, False) if _DOUBLED.search(x) else (True,):
+            parts = restore(x, model, repeats).split()
+            words.update("".join(parts[k : k + n]).encode() for n in (1, 2, 3) for k in range(len(parts) - n + 1))
+    return words
+
 
+def restored_words(text: str, model: np.ndarray, known: dict[str, set[bytes]]) -> set[bytes]:
+    """The distinct lower-case words of a text, with those in the readings of its suspicious spans added.
 
-def restored_words(text: str, model: np.ndarray) -> set[bytes]:
-    """The distinct lower-case words of a text, with the readings of its suspicious spans added."""
+    ``known`` keeps the words of short spans for the next texts.
+    """
     text = text.lower()
     words = set(_WORD.findall(text.encode("utf-8", "replace")))
-    words.update(restore(m[0], model).encode() for m in _SUSPECT.finditer(text))
+    for span in {m[0] for m in _SUSPECT.finditer(text)}:
+        found = known.get(span)
+        if found is None:
+            found = span_words(span, model)
+            if len(span) <= 40:
+                if len(known) > 100_000:  # only a cache
+                    known.clear()
+                known[span] = found
+        words |= found
     return words
 
 
@@ -104,9 +151,10 @@ def train_toxicity(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The character model of all ``docs``, and weights learnt from ``labels.toxic`` where the row is ``usable``."""
     model = character_model(docs)
+    spans: dict[str, set[bytes]] = {}
 
     def features(text: str) -> tuple[np.ndarray, np.ndarray]:
-        at = np.array(sorted({f for w in restored_words(text, model) for f in word_features(w, how.buckets)}), np.int64)
+        at = np.array(sorted({f for w in restored_words(text, model, spans) for f in word_features(w, how.buckets)}), np.int64)
         return at, np.ones(len(at))
 
     sample = sample_labels(labels, "toxic", usable, how.sample_rows)
@@ -126,11 +174,12 @@ def toxicity_score(text: Column, model: np.ndarray, weights: np.ndarray) -> Colu
         buckets = len(w) - 1
         used = set(np.flatnonzero(w[:-1]).tolist())
         known: dict[bytes, tuple[int, ...]] = {}
+        spans: dict[str, set[bytes]] = {}
         for texts in batches:
             sums = []
             for text in texts:
                 hits: set[int] = set()
-                for word in restored_words(text or "", model):
+                for word in restored_words(text or "", model, spans):
                     found = known.get(word)
                     if found is None:
                         found = known[word] = tuple(f for f in word_features(word, buckets) if f in used)

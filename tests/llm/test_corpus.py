@@ -150,6 +150,17 @@ def test_disguised_words_are_restored(spark):
     assert [toxicity.restore(x, model) for x in ("1d10t", "m o r o n", "stuuuupid")] == ["idiot", "moron", "stupid"]
 
 
+def test_words_set_apart_keep_their_neighbours_apart(spark):
+    # Made-up insults, disguised for the test.
+    texts = spark.createDataFrame([("you idiot are a moron and stupid ass " + PROSE,)] * 20, "text string")
+    model = toxicity.character_model(texts)
+    for text, word in [
+        ("a m o r o n", b"moron"), ("y o u m o r o n", b"moron"), ("such an a$$", b"ass"), ("a$$!", b"ass"),
+        ("t h e l a z y d o g a n d t h e b r o w n f o x a r e s t u p i d", b"stupid"), ("m o r o n", b"moron"),
+    ]:
+        assert word in toxicity.restored_words(text, model, {}), text
+
+
 @pytest.mark.parametrize("job, label, folds, fold", [("document_quality", "quality", 3, 1), ("document_toxicity", "toxic", 5, 0)])
 def test_scores_hold_on_unseen_labels(spark, data_root, job, label, folds, fold):
     folder = os.path.join(data_root, "sf0.1")
