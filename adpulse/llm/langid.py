@@ -46,31 +46,34 @@ def _triples(text: str) -> np.ndarray:
     return ((codes[:-2] * 7919 + codes[1:-1]) * 7919 + codes[2:]) % CELLS
 
 
-def train_text_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_rows: int = 20_000) -> TextModel:
-    """Learn triples per language from about ``sample_rows`` labelled texts, chosen by a hash of the text.
+def train_text_model(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_rows: int = 5_000) -> TextModel:
+    """Learn triples per language from all its labelled texts, or from about ``sample_rows`` of them if it has more.
 
-    A language needs 5 texts in the sample.  A last, undetermined language gives every triple the same chance.
+    Every language with 5 texts in the whole table is in the model, however large the table is.
+    A last, undetermined language gives every triple the same chance.
     """
     rows = docs.select(F.lower(F.trim(lang_col)).alias("lang"), F.col(text_col).alias("text")).where("lang <> '' and text <> ''")
-    share = min(1.0, sample_rows / max(1, rows.count()))
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
+    sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).where("n >= 5").collect()}
+    languages = sorted(sizes)
+    shares = docs.sparkSession.createDataFrame([(x, sample_rows / n) for x, n in sizes.items()], "lang string, share double")
+    # Rows are drawn one by one, so that copies of one text are not all in or all out.
+    rows = rows.withColumn("draw", F.rand(7)).join(F.broadcast(shares), "lang").where("draw < share").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in batches:
             for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-                sums.setdefault(lang, np.zeros(CELLS + 1, np.int64))[:-1] += np.bincount(_triples(text.as_py()), minlength=CELLS)
-                sums[lang][-1] += 1
+                sums.setdefault(lang, np.zeros(CELLS, np.int64))
+                sums[lang] += np.bincount(_triples(text.as_py()), minlength=CELLS)
         for lang, counts in sums.items():
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"lang": [lang] * len(seen), "cell": seen.astype(np.int32), "n": counts[seen]})
 
     sums = rows.mapInArrow(count, "lang string, cell int, n bigint").groupBy("lang", "cell").agg(F.sum("n").alias("n"))
     counts = sums.toPandas()
-    languages = sorted(counts.lang[(counts.cell == CELLS) & (counts.n >= 5)])
     table = np.zeros((len(languages) + 1, CELLS), np.float32)
     for k, lang in enumerate(languages):
-        own = counts[(counts.lang == lang) & (counts.cell < CELLS)]
+        own = counts[counts.lang == lang]
         table[k, own.cell] = own.n
     table = np.log((table + 0.1) / (table + 0.1).sum(1, keepdims=True))
     return TextModel((*languages, UNDETERMINED), table.astype(np.float32))

@@ -178,6 +178,13 @@ def test_languages_with_missing_evidence(spark, data_root, odd):
     assert langid.identify(odd, model, F.col("text"), F.col("lang"), none, F.col("source")).count() == len(ODD)
 
 
+def test_rare_languages_stay_known_in_large_tables(spark):
+    # Made up for the test: one language with 5 texts among 60,000 of another.
+    common = spark.range(60_000).select(F.lit("en").alias("lang"), F.concat(F.lit("the old river "), F.col("id").cast("string")).alias("text"))
+    rare = spark.createDataFrame([("fi", f"vanha joki virtaa {i}") for i in range(5)] + [("xx", "zzz")] * 4, "lang string, text string")
+    assert langid.train_text_model(common.unionByName(rare)).languages == ("en", "fi", langid.UNDETERMINED)
+
+
 def test_empty_training_gives_neutral_scores(spark, odd):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     weights = quality.train_quality(odd, labels, F.lit(True))
