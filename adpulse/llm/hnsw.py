@@ -16,8 +16,10 @@ from adpulse.runtime import checkpoint_dir
 DEGREE, THINNING = 16, 16
 #: Vectors in one shard's graph at most, and shards at least.
 SHARD_ROWS, LEAST_SHARDS = 50_000, 6
-#: Share of true links that audited queries must find before a beam is wide enough.
+#: Share of its true links that each audited query must find before a beam is wide enough.
 AUDIT_RECALL, AUDIT_QUERIES = 0.995, 64
+#: Wider beams cost more than comparing with every node.
+WIDEST_BEAM = 256
 
 
 def beam_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, entry: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -185,22 +187,48 @@ def near_nodes(x: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, lea
     return np.concatenate(rows or [np.zeros(0, int)]), np.concatenate(nodes or [np.zeros(0, int)])
 
 
-def audited_links(x: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """``near_nodes`` with a beam that widens until audited queries find nearly all their true links.
+def linked_queries(x: np.ndarray, queries: np.ndarray, least: float, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Queries that have links in the shard, and which nodes each links with, by comparing with every node.
 
-    The audit compares with every node of the shard: half of its queries are
-    spread evenly, half are those with the most links found.
+    Takes up to ``AUDIT_QUERIES`` with few links and as many with more, so that
+    large groups do not stand in for small ones.  Goes on through the queries
+    until it has enough with few links.
     """
+    few, more = [], []
+    for start in range(0, len(queries), 128):
+        links = queries[start : start + 128] @ x.T >= least
+        if same:
+            links[np.arange(len(links)), np.arange(start, start + len(links))] = False
+        count = links.sum(1)
+        for group, fits in ((few, (count > 0) & (count <= DEGREE)), (more, count > DEGREE)):
+            group += [(start + k, links[k].copy()) for k in np.flatnonzero(fits)[: AUDIT_QUERIES - len(group)]]
+        if len(few) == AUDIT_QUERIES:
+            break
+    return np.array([k for k, _ in few + more], int), np.array([row for _, row in few + more], bool).reshape(-1, len(x))
+
+
+def audited_links(
+    x: np.ndarray, layers: list[np.ndarray], queries: np.ndarray, least: float, same: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
+    """``near_nodes`` with a beam so wide that every audited query finds nearly all its true links.
+
+    ``same`` says that the queries are the shard's own nodes, whose matches with
+    themselves prove nothing.  If even the widest beam loses links, all
+    queries are compared with all nodes.
+    """
+    # Products differ in their last digits by the order of their sums.
+    audited, true = linked_queries(x, queries, least + 1e-6, same)
     width = DEGREE
-    while True:
-        q, n = near_nodes(x, layers, queries, least, width)
-        found = np.bincount(q, minlength=len(queries))
-        spread = np.linspace(0, len(queries) - 1, min(len(queries), AUDIT_QUERIES // 2)).astype(int)
-        audited = np.union1d(spread, np.argsort(-found, kind="stable")[: AUDIT_QUERIES // 2])
-        true = int((queries[audited] @ x.T >= least).sum())
-        if found[audited].sum() >= AUDIT_RECALL * true or width >= len(x):
-            return q, n
+    while width <= WIDEST_BEAM:
+        q, n = near_nodes(x, layers, queries[audited], least, width)
+        found = np.zeros(true.shape, bool)
+        found[q, n] = True
+        if ((found & true).sum(1) >= AUDIT_RECALL * true.sum(1)).all():
+            return near_nodes(x, layers, queries, least, width)
         width *= 2
+    starts = range(0, len(queries), 128)
+    pairs = [np.nonzero(queries[start : start + 128] @ x.T >= least) for start in starts]
+    return np.concatenate([q + start for start, (q, _) in zip(starts, pairs)]), np.concatenate([n for _, n in pairs])
 
 
 def _vectors(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -236,7 +264,7 @@ def _compare(least: float):
             for b, width in zip(graph["layers"][0].as_py(), graph["widths"][0].as_py())
         ]
         own, _, own_full, queries = _vectors(asked)
-        q, n = audited_links(x, layers, queries, least - 1e-5)
+        q, n = audited_links(x, layers, queries, least - 1e-5, np.array_equal(own, ids))
         true = np.concatenate([
             np.einsum("ed,ed->e", own_full[q[i : i + 100_000]], full[n[i : i + 100_000]]) >= least for i in range(0, len(q), 100_000)
         ] or [np.zeros(0, bool)])

@@ -107,6 +107,20 @@ def test_vectors_link_as_by_brute_force(spark):
     assert all(found[i].kept and found[i].n_links == 0 for i in (900, 901, 902, 903)) and found[90].component_id == 0
 
 
+def test_links_of_small_groups_are_not_lost_beside_a_large_one():
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(1_500, 32))
+    x[:1_000] = x[0] + 0.05 * x[:1_000]
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32)
+    layers = hnsw.build_layers(x)
+    # No walk reaches the last 40 nodes.
+    layers[-1][-40:] = -1
+    layers[-1][layers[-1] >= 1_460] = -1
+    queries = np.concatenate([x[:400], x[-40:]])
+    q, n = hnsw.audited_links(x, layers, queries, 0.9)
+    assert set(zip(q.tolist(), n.tolist())) == set(zip(*(a.tolist() for a in np.nonzero(queries @ x.T >= 0.9))))
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(1, "http://a/ b", "<p>x</p>"), (2, None, "<p>x</p>"), (3, "u", None), (4, "u", "é" * 70_000)]
     table = spark.createDataFrame(pages, "page_id bigint, url string, html string")
