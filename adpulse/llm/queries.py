@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from adpulse.llm import bpe, exact, hnsw, langid, packing, quality, simhash, toxicity, urlfilter, warc
+from adpulse.llm import bpe, exact, hnsw, langid, merkle, packing, phrases, quality, records, simhash, toxicity, urlfilter, warc
+from adpulse.runtime import scratch_path
 
 #: Which addresses to allow or block whatever their words say.
 URL_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
@@ -21,6 +22,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def byte_tokenizer() -> str:
+    """The tokenizer file ``byte_bpe_50k.json`` of the folder that TOKENIZER_DIR names."""
+    return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
 def word_tokenizer() -> str:
     """The tokenizer file ``word_bpe_49k.json`` of the folder that TOKENIZER_DIR names."""
     return bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
@@ -88,3 +94,22 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
 def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode every document and digest both results."""
     return bpe.fingerprints(table(spark, folder, "documents"), word_tokenizer())
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """List each language's phrases whose words stand together far more often than apart."""
+    return phrases.collocations(table(spark, folder, "documents"), least=100, top=2000)
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every document's tokens to binary record files, read them back and describe the records."""
+    target = scratch_path(spark, "records")
+    files = records.write_records(table(spark, folder, "documents"), byte_tokenizer(), target, end_id=2)
+    return records.record_checksums(files, target)
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the corpus manifest and verify each document; a fifth arrive with their capitals A to Z made small."""
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    small = F.when(in_fold(5, 0), F.translate("text", capitals, capitals.lower())).otherwise(F.col("text"))
+    return merkle.manifest(table(spark, folder, "documents"), received={"text": small})
