@@ -1,16 +1,18 @@
 """Phrase collocations by dynamic itemset counting.
 
-The texts are dealt into shards that are scanned in turn, again and again.
+The texts are dealt into shards, as hashes of their words, that are scanned in turn, again and again.
 Phrases of all lengths are counted side by side: a phrase starts to count with
 the first scan after both phrases that are one word shorter have reached the
 threshold, wherever in the cycle that is, and stops after one full cycle, when
 it has met every shard once.  So most long phrases are counted while the short
 ones still are, and none is counted that cannot be frequent.
 
-Tasks know the phrases that have reached the threshold by a bitmap of fixed
-size.  Two phrases may share a bit.  Then one of them only starts to count too
-early, and still sees each shard once: bits are never taken back, and a phrase
-stops one cycle after the bits that let it start were all set.
+While they grow, phrases are counted by a 64-bit hash, and tasks know those that
+have reached the threshold by a bitmap of fixed size.  Where two phrases share a
+hash or a bit, one of them only starts to count too early; it still meets each
+shard once, as bits are never taken back and a phrase stops one cycle after the
+bits that let it start were all set.  A last cycle counts the phrases that have
+grown by their words, in the texts themselves, which makes the counts exact.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from adpulse.operators.topk import top_per_group
@@ -30,18 +33,15 @@ from adpulse.runtime import scratch_path
 #: Size of the bitmap of grown phrases, as a power of two; and of the parts in which Spark builds it.
 FILTER_BITS, PART_BITS = 26, 15
 #: Bytes of text that a task counts at once.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 _BREAKS = "[.,;:!?\n\x0b\x0c\r]"
-_COUNTS = "lang string, phrase string, words int, slot int, count bigint"
+_HASHED, _NAMED = "hash bigint, count bigint", "lang string, phrase string, words int, count bigint"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    """The place of each phrase in the bitmap."""
-    return ((hashes ^ (hashes >> np.uint64(29))) * _MIX >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
-
-
-def _has(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether the bits of the phrases are set; a hash's first bits say where."""
+    slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -49,120 +49,180 @@ def _hashed(values: pa.Array) -> np.ndarray:
     return pd.util.hash_array(np.array(values.to_pylist(), object), categorize=False)
 
 
-def count_slice(
-    langs: pa.Array, texts: pa.Array, grown: np.ndarray, done: np.ndarray, longest: int, first_cycle: bool
-) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of some texts: those that ``grown`` lets start and ``done`` does not yet stop.
+class Slice:
+    """The words of some texts, as numbers that also say their language, with marks where no phrase goes on."""
+
+    def __init__(self, langs: pa.Array, texts: pa.Array):
+        # A full stop of its own stands for marks, line ends and the ends of texts.
+        plain = pc.binary_join_element_wise(pc.replace_substring_regex(pc.ascii_lower(texts), _BREAKS, " . "), ".", " ")
+        split = pc.ascii_split_whitespace(plain)
+        found, spoken = split.flatten().dictionary_encode(), langs.dictionary_encode()
+        self.found, self.spoken, self.ends = found.dictionary, spoken.dictionary, split.offsets.to_numpy()
+        lang_of = np.repeat(spoken.indices.to_numpy(), np.diff(self.ends))
+        both = pa.array(found.indices.to_numpy().astype(np.int64) * len(self.spoken) + lang_of).dictionary_encode()
+        self.word, self.lang = np.divmod(both.dictionary.to_numpy(), len(self.spoken))
+        self.at = both.indices.to_numpy()
+        hashes = (_hashed(self.found)[self.word] ^ _hashed(self.spoken)[self.lang] * _MIX) * _MIX | np.uint64(1)
+        hashes[pc.is_in(self.found, value_set=pa.array([".", ""])).to_numpy(zero_copy_only=False)[self.word]] = 0
+        #: One hash per word; marks have 0.
+        self.hashes = hashes[self.at]
+
+
+def _longer(hashes: np.ndarray, single: np.ndarray, words: int) -> np.ndarray:
+    """The hashes of the phrases of ``words`` words, from those of one word less."""
+    out = hashes * _MIX
+    out[: len(out) - words + 1] += single[words - 1 :]
+    return out
+
+
+def _both(flags: np.ndarray) -> np.ndarray:
+    """Where a phrase and the one that starts a word later have the flag."""
+    return np.append(flags[:-1] & flags[1:], False)
+
+
+def count_growing(single: np.ndarray, grown: np.ndarray, done: np.ndarray, longest: int, first_cycle: bool) -> Iterator[pa.RecordBatch]:
+    """Count, by hash, the phrases that ``grown`` lets start and ``done`` does not yet stop; single words in the first cycle."""
+    hashes, live = single, single != 0
+    stopped = np.zeros_like(live) if first_cycle else live
+    for words in range(1, longest + 1):
+        if words > 1:
+            live, stopped = _both(live & _has(grown, hashes)), _both(stopped & _has(done, hashes))
+            if not live.any():
+                return
+            hashes = _longer(hashes, single, words)
+        counts = pa.array(hashes[live & ~stopped].view(np.int64)).value_counts()
+        if len(counts):
+            yield pa.record_batch(counts.flatten(), names=["hash", "count"])
 
-    In the first cycle also single words and, as a phrase of no words, all words together.
-    """
-    # A full stop of its own marks where no phrase goes on: at marks, line ends and the ends of texts.
-    plain = pc.binary_join_element_wise(pc.replace_substring_regex(pc.ascii_lower(texts), _BREAKS, " . "), ".", " ")
-    split = pc.ascii_split_whitespace(plain)
-    found, spoken = split.flatten().dictionary_encode(), langs.dictionary_encode()
-    lang_of = np.repeat(spoken.indices.to_numpy(), np.diff(split.offsets.to_numpy()))
-    some = len(spoken.dictionary)
-    # From here on a word is a number that also says its language.
-    both = pa.array(found.indices.to_numpy().astype(np.int64) * some + lang_of).dictionary_encode()
-    word, lang = np.divmod(both.dictionary.to_numpy(), some)
-    at, size = both.indices.to_numpy().astype(np.int64), len(word)
-    marks = pc.is_in(found.dictionary, value_set=pa.array([".", ""])).to_numpy(zero_copy_only=False)[word]
-    own = (_hashed(found.dictionary)[word] ^ _hashed(spoken.dictionary)[lang] * _MIX) * _MIX
-
-    def counted(words: int, places: np.ndarray, counts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
-        parts = [found.dictionary.take(pa.array(word[at[places + i]])) for i in range(words)]
+
+def count_named(part: Slice, grown: np.ndarray, longest: int) -> Iterator[pa.RecordBatch]:
+    """Count the phrases that have grown by their words, the longest ones that can be frequent, and, as a phrase of none, all words."""
+
+    def counted(words: int, places: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
+        counts = np.bincount(codes)
+        examples = np.zeros(len(counts), np.int64)
+        examples[codes] = places
+        examples, counts = examples[counts > 0], counts[counts > 0]
+        parts = [part.found.take(pa.array(part.word[part.at[examples + i]])) for i in range(words)]
         return pa.record_batch({
-            "lang": spoken.dictionary.take(pa.array(lang[at[places]])),
-            "phrase": pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(places), pa.string()),
-            "words": pa.array(np.full(len(places), words, np.int32)), "slot": pa.array(_slots(hashes)),
-            "count": pa.array(counts.astype(np.int64)),
+            "lang": part.spoken.take(pa.array(part.lang[part.at[examples]])),
+            "phrase": pc.binary_join_element_wise(*parts, " ") if parts else pa.array([""] * len(examples), pa.string()),
+            "words": pa.array(np.full(len(examples), words, np.int32)), "count": pa.array(counts.astype(np.int64)),
         })
 
-    live = ~marks[at]
-    if first_cycle:
-        for words, codes, kinds in ((0, lang[at], some), (1, at, size)):
-            counts, places = np.bincount(codes[live], minlength=kinds), np.zeros(kinds, np.int64)
-            places[codes[live]] = np.flatnonzero(live)
-            seen = np.flatnonzero(counts)
-            yield counted(words, places[seen], counts[seen], own[at[places[seen]]])
-
-    code, hashes, stopped, last = at.copy(), own[at], live, len(at)
-    for words in range(2, longest + 1):
-        slots = _slots(hashes)
-        live, stopped = live & _has(grown, slots), stopped & _has(done, slots)
-        live, stopped = np.append(live[:-1] & live[1:], False), np.append(stopped[:-1] & stopped[1:], False)
+    hashes, code, live = part.hashes, part.at.astype(np.int64), part.hashes != 0
+    places = np.flatnonzero(live)
+    yield counted(0, places, part.lang[part.at[places]])
+    for words in range(1, longest + 1):
+        if words > 1:
+            live, hashes = _both(live), _longer(hashes, part.hashes, words)
+        if words < longest:
+            live = live & _has(grown, hashes)
         places = np.flatnonzero(live)
+        if words > 1:
+            # A phrase is told by the number of the one without its last word, and that word.
+            keys = code[places] * len(part.word) + part.at[places + words - 1]
+            code[places] = pa.array(keys).dictionary_encode().indices.to_numpy()
         if not len(places):
             return
-        keys = pa.array(code[places] * size + at[places + words - 1]).dictionary_encode()
-        codes = keys.indices.to_numpy()
-        code[places] = codes
-        hashes = hashes * _MIX
-        hashes[: last - words + 1] += own[at[words - 1 :]]
-        counting = ~stopped[places]
-        counts, examples = np.bincount(codes[counting], minlength=len(keys.dictionary)), np.zeros(len(keys.dictionary), np.int64)
-        examples[codes[counting]] = places[counting]
-        examples, counts = examples[counts > 0], counts[counts > 0]
-        if len(counts):
-            yield counted(words, examples, counts, hashes[examples])
+        yield counted(words, places, code[places])
+
 
+def _slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``size`` bytes."""
+    ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // size, prepend=-1))
+    for a, b in zip(cuts, [*cuts[1:], len(ends)]):
+        yield batch.slice(a, b - a)
 
-def _scan(grown: np.ndarray, done: np.ndarray, longest: int, first_cycle: bool) -> Callable:
-    packed = [zlib.compress(x.tobytes(), 1) for x in (grown, done)]
+
+def _hash_words(shards: int) -> Callable:
+    """Turn each text into the hashes of its words and deal it to a shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters = [np.frombuffer(zlib.decompress(x), np.uint8) for x in packed]
+        first = TaskContext.get().partitionId()
         for batch in batches:
-            ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-            cuts = np.flatnonzero(np.diff(ends // SLICE_BYTES, prepend=-1))
-            for a, b in zip(cuts, [*cuts[1:], len(ends)]):
-                yield from count_slice(batch["lang"][a:b], batch["text"][a:b], *filters, longest, first_cycle)
+            for rows in _slices(batch, "text", SLICE_BYTES):
+                part = Slice(rows["lang"], rows["text"])
+                cuts = pa.py_buffer((part.ends * 8).astype(np.int32))
+                words = pa.Array.from_buffers(pa.binary(), rows.num_rows, [None, cuts, pa.py_buffer(part.hashes)])
+                yield pa.record_batch({"shard": pa.array((np.arange(rows.num_rows) + first) % shards, pa.int32()), "words": words})
 
     return run
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 4, group_col: str = "lang", text_col: str = "text") -> DataFrame:
+def _count_growing(filters: list[np.ndarray], *how) -> Callable:
+    packed = [zlib.compress(x.tobytes(), 1) for x in filters]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = [np.frombuffer(zlib.decompress(x), np.uint8) for x in packed]
+        for batch in batches:
+            for rows in _slices(batch, "words", 2 * SLICE_BYTES):
+                yield from count_growing(np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64), *bits, *how)
+
+    return run
+
+
+def _count_named(grown: np.ndarray, longest: int) -> Callable:
+    packed = zlib.compress(grown.tobytes(), 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+        for batch in batches:
+            for rows in _slices(batch, "text", SLICE_BYTES):
+                yield from count_named(Slice(rows["lang"], rows["text"]), bits, longest)
+
+    return run
+
+
+def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 3, group_col: str = "lang", text_col: str = "text") -> DataFrame:
     """Count every phrase of up to ``longest`` words that occurs ``least`` times or more in a language.
 
     Returns ``lang``, ``phrase``, ``words`` and ``count``; the row without words
     counts all words of the language.  Counts are exact.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "phrases")
-    docs.select(
-        F.coalesce(F.col(group_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard"),
-    ).write.partitionBy("shard").parquet(f"{path}/texts")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{path}/texts")
+    texts = docs.select(F.coalesce(F.col(group_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    dealt = texts.mapInArrow(_hash_words(shards), "shard int, words binary")
+    dealt.write.partitionBy("shard").option("compression", "zstd").parquet(f"{path}/words")
+    words = spark.read.schema("words binary, shard int").parquet(f"{path}/words")
 
     state, grown, scan = None, [np.zeros(1 << FILTER_BITS - 3, np.uint8)], 0
-    while True:
-        done = grown[max(0, scan - shards)]
-        counts = texts.where(F.col("shard") == scan % shards).select("lang", "text").mapInArrow(
-            _scan(grown[scan], done, longest, scan < shards), _COUNTS
+    while scan < shards or not np.array_equal(grown[scan], grown[scan - shards]):
+        filters = [grown[scan], grown[max(0, scan - shards)]]
+        counts = words.where(F.col("shard") == scan % shards).select("words").mapInArrow(
+            _count_growing(filters, longest - 1, scan < shards), _HASHED
         ).withColumn("since", F.lit(scan))
         if state is not None:
             counts = counts.unionByName(state)
-        # What has met every shard and is still rare is let go.
-        counts.groupBy("lang", "phrase").agg(
-            F.first("words").alias("words"), F.first("slot").alias("slot"), F.sum("count").alias("count"), F.min("since").alias("since"),
-        ).where((F.col("count") >= least) | (F.col("words") == 0) | (F.col("since") + shards - 1 > scan)).write.parquet(f"{path}/scan={scan}")
-        state = spark.read.parquet(f"{path}/scan={scan}")
-        # One row per part of the bitmap reaches the driver, however many phrases there are.
-        bits = grown[scan].copy()
-        parts = state.where((F.col("count") >= least) & F.col("words").between(1, longest - 1)).groupBy(
-            F.shiftright("slot", PART_BITS).alias("part")
-        ).agg(F.bitmap_construct_agg(F.col("slot").bitwiseAND(F.lit((1 << PART_BITS) - 1))).alias("bits"))
-        for row in parts.collect():
-            start = row.part << PART_BITS - 3
-            bits[start : start + len(row.bits)] |= np.frombuffer(row.bits, np.uint8)
-        grown.append(bits)
+        # What has grown is in the bitmap, and what has met every shard is done; only the rest counts on.
+        counts.groupBy("hash").agg(F.sum("count").alias("count"), F.min("since").alias("since")).write.parquet(f"{path}/scan={scan}")
+        total = spark.read.parquet(f"{path}/scan={scan}")
+        state = total.where((F.col("count") < least) & (F.col("since") + shards - 1 > scan))
+        grown.append(grown[scan] | _bitmap(total.where(F.col("count") >= least)))
         scan += 1
-        if scan >= shards and np.array_equal(bits, grown[scan - shards]):
-            return state.where((F.col("count") >= least) | (F.col("words") == 0)).select("lang", "phrase", "words", "count")
+
+    named = texts.mapInArrow(_count_named(grown[-1], longest), _NAMED)
+    counts = named.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
+    counts.where((F.col("count") >= least) | (F.col("words") == 0)).write.parquet(f"{path}/frequent")
+    return spark.read.parquet(f"{path}/frequent")
+
+
+def _bitmap(phrases: DataFrame) -> np.ndarray:
+    """The bits of some phrases; parts of a fixed number reach the driver, however many phrases there are."""
+    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
+    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    parts = phrases.groupBy(F.shiftright(slot, PART_BITS).alias("part")).agg(
+        F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << PART_BITS) - 1))).alias("bits")
+    )
+    for row in parts.collect():
+        start = row.part << PART_BITS - 3
+        bits[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return bits
 
 
 def collocations(
-    docs: DataFrame, least: int = 100, top: int = 2000, longest: int = 5, cover: int = 100, shards: int = 4,
+    docs: DataFrame, least: int = 100, top: int = 2000, longest: int = 5, cover: int = 100, shards: int = 3,
     group_col: str = "lang", text_col: str = "text",
 ) -> DataFrame:
     """Each language's phrases whose words stand together far more often than their parts would by chance.
