@@ -58,7 +58,8 @@ def rank_ids(rows: DataFrame, group: str, id_col: str) -> tuple[DataFrame, bool]
 
     Also says whether any id occurs more than once in a group; such rows share a place.
     """
-    keyed = rows.withColumn("block", F.shiftright(id_col, BLOCK_BITS)).withColumn(
+    # Blocks are numbered from that of the smallest possible id, so that no number is negative.
+    keyed = rows.withColumn("block", F.shiftright(id_col, BLOCK_BITS) + (1 << 63 - BLOCK_BITS)).withColumn(
         "_bit", F.col(id_col).bitwiseAND(F.lit((1 << BLOCK_BITS) - 1)).cast("int")
     )
     bitmaps = keyed.groupBy(group, "block").agg(

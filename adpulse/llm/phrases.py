@@ -41,7 +41,7 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 def _has(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether the bits of the phrases are set; a hash's first bits say where."""
-    slots = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int32)
+    slots = (hashes >> np.uint64(65 - (8 * len(bits)).bit_length())).astype(np.int64)
     return (bits[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
@@ -175,11 +175,15 @@ def _count_named(grown: np.ndarray, longest: int) -> Callable:
     return run
 
 
-def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int = 3, group_col: str = "lang", text_col: str = "text") -> DataFrame:
+def frequent_phrases(
+    docs: DataFrame, least: int, longest: int = 5, shards: int = 3, group_col: str = "lang", text_col: str = "text", filter_bits: int = FILTER_BITS,
+) -> DataFrame:
     """Count every phrase of up to ``longest`` words that occurs ``least`` times or more in a language.
 
     Returns ``lang``, ``phrase``, ``words`` and ``count``; the row without words
-    counts all words of the language.  Counts are exact.
+    counts all words of the language.  Counts are exact with a bitmap of any
+    size (``2 ** filter_bits``, 15 at least); a larger one spares counting more
+    of the phrases that cannot be frequent.
     """
     spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col(group_col), F.lit("und")).alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
@@ -187,7 +191,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
     dealt.write.partitionBy("shard").option("compression", "zstd").parquet(f"{path}/words")
     words = spark.read.schema("words binary, shard int").parquet(f"{path}/words")
 
-    state, grown, scan = None, [np.zeros(1 << FILTER_BITS - 3, np.uint8)], 0
+    state, grown, scan = None, [np.zeros(1 << filter_bits - 3, np.uint8)], 0
     while scan < shards or not np.array_equal(grown[scan], grown[scan - shards]):
         filters = [grown[scan], grown[max(0, scan - shards)]]
         counts = words.where(F.col("shard") == scan % shards).select("words").mapInArrow(
@@ -199,7 +203,7 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
         counts.groupBy("hash").agg(F.sum("count").alias("count"), F.min("since").alias("since")).write.parquet(f"{path}/scan={scan}")
         total = spark.read.parquet(f"{path}/scan={scan}")
         state = total.where((F.col("count") < least) & (F.col("since") + shards - 1 > scan))
-        grown.append(grown[scan] | _bitmap(total.where(F.col("count") >= least)))
+        grown.append(grown[scan] | _bitmap(total.where(F.col("count") >= least), filter_bits))
         scan += 1
 
     named = texts.mapInArrow(_count_named(grown[-1], longest), _NAMED)
@@ -208,10 +212,10 @@ def frequent_phrases(docs: DataFrame, least: int, longest: int = 5, shards: int
     return spark.read.parquet(f"{path}/frequent")
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
+def _bitmap(phrases: DataFrame, filter_bits: int) -> np.ndarray:
     """The bits of some phrases; parts of a fixed number reach the driver, however many phrases there are."""
-    bits = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    slot = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
+    bits = np.zeros(1 << filter_bits - 3, np.uint8)
+    slot = F.shiftrightunsigned("hash", 64 - filter_bits)
     parts = phrases.groupBy(F.shiftright(slot, PART_BITS).alias("part")).agg(
         F.bitmap_construct_agg(slot.bitwiseAND(F.lit((1 << PART_BITS) - 1))).alias("bits")
     )
