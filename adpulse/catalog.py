@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adpulse.plans import analytics, approx, engagement, load, merge, quality, reports, restatement, warehouse
+from adpulse.plans import analytics, approx, engagement, load, merge, quality, reports, restatement, upkeep, warehouse
 from adpulse.runtime import checkpoint_dir, scratch_path
 from adpulse.sinks import write_csv, write_json
 from adpulse.sources.feed import parse_feed
@@ -395,7 +395,11 @@ def merge_event_feed(spark: SparkSession, root: str) -> DataFrame:
     return merge.merge_event_feed(spark, _loaded(spark, raw, "merge"), *parse_feed(raw.event_feed), raw.campaigns)
 
 
-def impression_day_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted impressions per calendar day (a small health view used by the checks)."""
-    facts = _wh(spark, root).ad_events
-    return facts.groupBy(F.to_date("event_time").alias("event_date")).agg(F.count(F.lit(1)).alias("impressions"))
+def refresh_daily_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Store the daily figures of a load, merge the later deliveries, and refresh the days that they change."""
+    raw = RawInputs.load(spark, root)
+    target = _loaded(spark, raw, "daily")
+    upkeep.store_daily_performance(spark, target)
+    delivered, malformed = parse_feed(raw.event_feed)
+    merge.merge_event_feed(spark, target, delivered, malformed, raw.campaigns)
+    return upkeep.refresh_daily_performance(spark, target, delivered)

@@ -92,7 +92,7 @@ CAMPAIGN_REQUIRED = (
 )
 
 
-def _checked_campaigns(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
+def check_campaigns(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
     adv = advertisers.select(fold(F.col("advertiser_name")).alias("_name_key"), F.col("advertiser_id").alias("_adv_id"))
     lines = campaigns.withColumn("_name_key", fold(F.col("advertiser_name")))
     lines = lines.join(adv, on="_name_key", how="left")
@@ -111,7 +111,7 @@ def _checked_campaigns(campaigns: DataFrame, advertisers: DataFrame) -> DataFram
 
 def campaign_dimension(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
     """First valid line per campaign_id, with the resolved advertiser_id."""
-    ok = _checked_campaigns(campaigns, advertisers).where(F.col("reason").isNull())
+    ok = check_campaigns(campaigns, advertisers).where(F.col("reason").isNull())
     first = first_per_key(ok, ["campaign_id"], ["line_no"])
     return first.select(
         F.col("campaign_id").cast("int"),
@@ -122,7 +122,7 @@ def campaign_dimension(campaigns: DataFrame, advertisers: DataFrame) -> DataFram
 
 
 def campaign_rejects(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
-    bad = _checked_campaigns(campaigns, advertisers).where(F.col("reason").isNotNull())
+    bad = check_campaigns(campaigns, advertisers).where(F.col("reason").isNotNull())
     return bad.select(
         F.lit("campaigns").alias("source_table"), F.col("line_no").cast("bigint").alias("source_line"),
         F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("timestamp_ntz").alias("received_at"),
@@ -132,13 +132,13 @@ def campaign_rejects(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
 
 def unresolved_advertiser_names(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
     """Distinct advertiser names of campaign lines that match no advertiser."""
-    checked = _checked_campaigns(campaigns, advertisers)
+    checked = check_campaigns(campaigns, advertisers)
     return checked.where(F.col("_adv_id").isNull()).groupBy("advertiser_name").agg(F.count(F.lit(1)).alias("lines"))
 
 
 # ---------------------------------------------------------------------- users
 
-def _checked_users(users: DataFrame) -> DataFrame:
+def check_users(users: DataFrame) -> DataFrame:
     g = F.lower(F.col("gender"))
     canonical = F.coalesce(*[F.when(g == v.lower(), F.lit(v)) for v in S.GENDERS])
     checks = [(F.col(c).isNotNull(), f"{c} is null") for c in ("user_id", "age", "gender", "location", "signup_date")]
@@ -151,7 +151,7 @@ def _checked_users(users: DataFrame) -> DataFrame:
 
 def user_dimension(users: DataFrame) -> DataFrame:
     """First valid line per user_id."""
-    ok = _checked_users(users).where(F.col("reason").isNull())
+    ok = check_users(users).where(F.col("reason").isNull())
     first = first_per_key(ok, ["user_id"], ["line_no"])
     return first.select(
         F.col("user_id").cast("bigint"), F.col("age").cast("int"), F.col("_gender").alias("gender"),
@@ -160,7 +160,7 @@ def user_dimension(users: DataFrame) -> DataFrame:
 
 
 def user_rejects(users: DataFrame) -> DataFrame:
-    bad = _checked_users(users).where(F.col("reason").isNotNull())
+    bad = check_users(users).where(F.col("reason").isNotNull())
     return bad.select(
         F.lit("users").alias("source_table"), F.col("line_no").cast("bigint").alias("source_line"),
         F.lit(None).cast("string").alias("event_id"), F.lit(None).cast("timestamp_ntz").alias("received_at"),

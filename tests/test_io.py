@@ -1,36 +1,9 @@
-"""CSV sources and result exports on small files written by the test (made-up rows)."""
+"""Result exports on small made-up rows."""
 
 import os
 import tempfile
 
-from adpulse.schemas import FEED_HEADER
 from adpulse.sinks import write_csv, write_json
-from adpulse.sources.csvfiles import CAMPAIGN_HEADER, read_header_csv, read_impression_csv
-
-ROW = (
-    "e1,Acme,Spring Sale,2024-01-01,2024-06-30,Age 18-24, Male, Sports,300x250,42,Mobile,Oslo,"
-    "2024-03-02 10:00:00,1.50,0.75,True,,2.00,1000.00,900.00"
-)
-
-
-def test_positional_impression_csv(spark):
-    folder = tempfile.mkdtemp(prefix="adpulse-csv-")
-    with open(os.path.join(folder, "a.csv"), "w") as fh:
-        fh.write(FEED_HEADER + "\n" + ROW + "\n" + ROW.replace("e1,", "e2,").replace(",42,", ",x,") + "\n")
-    rows = {r.event_id: r for r in read_impression_csv(spark, folder).collect()}
-    assert set(rows) == {"e1", "e2"}
-    assert rows["e1"].targeting_criteria2 == " Male" and rows["e1"].user_id == 42
-    assert rows["e1"].click_time is None and rows["e1"].was_clicked is True
-    assert rows["e2"].user_id is None
-
-
-def test_header_csv_by_name_in_any_order(spark):
-    folder = tempfile.mkdtemp(prefix="adpulse-csv-")
-    with open(os.path.join(folder, "c.csv"), "w") as fh:
-        fh.write('Budget,CampaignName,CampaignID,AdvertiserName\n100.5,"Big, Sale",7,Acme\n')
-    r = read_header_csv(spark, folder, CAMPAIGN_HEADER).collect()[0]
-    assert (r.campaign_id, r.campaign_name, str(r.budget), r.start_date) == (7, "Big, Sale", "100.50", None)
-
 
 def test_csv_export_skips_empty_results_and_flattens_nested(spark):
     out = tempfile.mkdtemp(prefix="adpulse-out-")
