@@ -78,10 +78,16 @@ def user_interests(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, "user_interests", warehouse.user_interests(users, warehouse.user_dimension(users)))
 
 
+def _checked(spark: SparkSession, raw: RawInputs) -> DataFrame:
+    """Validate the log once and store the result, which serves accepted and rejected rows."""
+    advertisers = warehouse.advertiser_dimension(raw.campaigns)
+    campaign_dim, user_dim = warehouse.campaign_dimension(raw.campaigns, advertisers), warehouse.user_dimension(raw.users)
+    return _written(spark, "checked", warehouse.check_impressions(raw.ad_events, raw.campaigns, campaign_dim, user_dim))
+
+
 def impression_facts(spark: SparkSession, root: str) -> DataFrame:
-    raw, wh = _raw(spark, root), _wh(spark, root)
-    rejected = warehouse.impression_rejects(raw.ad_events, raw.campaigns, wh.campaigns, wh.users)
-    return _written(spark, "ad_events", wh.ad_events, rejected=rejected)
+    checked = _checked(spark, _raw(spark, root))
+    return _written(spark, "ad_events", warehouse.accepted_impressions(checked), rejected=warehouse.rejected_impressions(checked))
 
 
 def click_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -91,7 +97,8 @@ def click_facts(spark: SparkSession, root: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     raw = _raw(spark, root)
-    return _written(spark, "rejected", warehouse.rejected_rows(raw.ad_events, raw.campaigns, raw.users, _wh(spark, root)))
+    advertisers = warehouse.advertiser_dimension(raw.campaigns)
+    return _written(spark, "rejected", warehouse.rejected_rows(raw.campaigns, advertisers, raw.users, _checked(spark, raw)))
 
 
 def advertiser_name_variants(spark: SparkSession, root: str) -> DataFrame:

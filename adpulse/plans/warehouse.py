@@ -241,20 +241,43 @@ def fact_select(df: DataFrame) -> DataFrame:
     )
 
 
+def check_impressions(
+    rows: DataFrame, campaigns: DataFrame, campaign_dim: DataFrame, user_dim: DataFrame, order: str = "received_at"
+) -> DataFrame:
+    """Each row as it would be stored, with its click, its place in ``order`` and the reason if it is rejected.
+
+    Written once, this serves the stored impressions, their clicks and the
+    rejected rows, so that a load validates its log only once.
+    """
+    checked = validate_impressions(rows, campaigns, campaign_dim, user_dim)
+    return checked.select(*FACT_COLUMNS, "was_clicked", "click_time", order, "reason")
+
+
+def accepted_impressions(checked: DataFrame, order: str = "received_at") -> DataFrame:
+    """The first accepted row per event_id of a written check."""
+    return fact_select(first_per_key(checked.where("reason is null"), ["event_id"], [order]))
+
+
+def accepted_clicks(checked: DataFrame, facts: DataFrame) -> DataFrame:
+    """The flagged clicks of a written check whose impressions are stored, whatever row of theirs carries the flag."""
+    flagged = checked.where("was_clicked and click_time is not null and campaign_id is not null")
+    return flagged.select("event_id", round_to_second(F.col("click_time")).alias("click_timestamp")).join(
+        facts.select("event_id"), "event_id", "left_semi"
+    )
+
+
+def rejected_impressions(checked: DataFrame) -> DataFrame:
+    return checked.where("reason is not null").select(
+        F.lit("ad_events").alias("source_table"), F.lit(None).cast("bigint").alias("source_line"), "event_id", "received_at", "reason",
+    )
+
+
 def impression_facts(ad_events: DataFrame, campaigns: DataFrame, campaign_dim: DataFrame, user_dim: DataFrame) -> DataFrame:
     """First accepted row (earliest arrival) per event_id."""
     ok = validate_impressions(ad_events, campaigns, campaign_dim, user_dim).where(F.col("reason").isNull())
     return fact_select(first_per_key(ok, ["event_id"], ["received_at"]))
 
 
-def impression_rejects(ad_events: DataFrame, campaigns: DataFrame, campaign_dim: DataFrame, user_dim: DataFrame) -> DataFrame:
-    bad = validate_impressions(ad_events, campaigns, campaign_dim, user_dim).where(F.col("reason").isNotNull())
-    return bad.select(
-        F.lit("ad_events").alias("source_table"), F.lit(None).cast("bigint").alias("source_line"),
-        "event_id", "received_at", "reason",
-    )
-
-
 def flagged_clicks(ad_events: DataFrame, campaigns: DataFrame) -> DataFrame:
     """(event_id, click_timestamp) of every flagged, timed row with a known campaign, its impression stored or not."""
     flagged = ad_events.where(F.col("was_clicked") & F.col("click_time").isNotNull()).select(
@@ -315,13 +338,9 @@ def build_warehouse(ad_events: DataFrame, campaigns: DataFrame, users: DataFrame
     )
 
 
-def rejected_rows(ad_events: DataFrame, campaigns: DataFrame, users: DataFrame, wh: Warehouse) -> DataFrame:
-    """Every raw line that fails a rule of the campaign, user or impression table."""
-    return (
-        campaign_rejects(campaigns, wh.advertisers)
-        .unionByName(user_rejects(users))
-        .unionByName(impression_rejects(ad_events, campaigns, wh.campaigns, wh.users))
-    )
+def rejected_rows(campaigns: DataFrame, advertisers: DataFrame, users: DataFrame, checked: DataFrame) -> DataFrame:
+    """Every raw line that fails a rule of the campaign or user table, or that a written check of the log rejects."""
+    return campaign_rejects(campaigns, advertisers).unionByName(user_rejects(users)).unionByName(rejected_impressions(checked))
 
 
 # Reference SQL (DuckDB dialect) over the raw inputs ad_events, campaigns and
