@@ -70,6 +70,15 @@ def publish_marker(spark: SparkSession, folder: str, name: str, text: str) -> No
         raise OSError(f"cannot publish {folder}/{name}")
 
 
+def publish_folder(spark: SparkSession, written: str, shown: str) -> None:
+    """Move a folder that is complete to the place where others look for it, in one step."""
+    fs, source = _fs_and_path(spark, written)
+    _, target = _fs_and_path(spark, shown)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"cannot publish {shown}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
