@@ -30,11 +30,11 @@ def merge_runs(rows: DataFrame, rounds: int) -> DataFrame:
     Rows start in ``FAN_IN ** rounds`` runs by document.  In each round a run
     trades with ``FAN_IN - 1`` peers: one octal digit of the run's origin is replaced by
     a digit of the digest, so afterwards each run holds a narrower digest
-    range from more origins.  A round merges the sorted incoming runs and
-    keeps, for equal digests, the smallest identifier, provided that length
-    and a second hash agree too; a digest whose checks differ stays apart.  A
-    text with any number of copies is thus combined to one row per run before
-    it travels, at every level.
+    range from more origins.  Rows travel by run alone.  Where they arrive they
+    are merged in the order of their digests, and of equal neighbours only the
+    smallest identifier goes on, provided that length and a second hash agree
+    too; a digest whose checks differ stays apart.  A text with any number of
+    copies is thus one row per run after every round.
     """
 
     def digit(value: Column, k: int) -> Column:
@@ -49,10 +49,12 @@ def merge_runs(rows: DataFrame, rounds: int) -> DataFrame:
         run = [digit(F.col("_range"), k) for k in range(level + 1)]
         run += [digit(F.col("_origin"), k) for k in range(level + 1, rounds)]
         place = sum((d * FAN_IN**k for k, d in enumerate(run)), F.lit(0))
-        keyed = keyed.withColumn("_run", place.cast("int"))
+        keyed = keyed.withColumn("_run", place.cast("int")).repartition("_run")
+        # The smallest of a struct is found by a sorted aggregation, which merges neighbours; ids come before nulls.
         keyed = keyed.groupBy("_run", "text_sha256", "check").agg(
-            F.min("doc_id").alias("doc_id"), F.sum("group_size").alias("group_size"), F.first("_range").alias("_range"),
-        ).sortWithinPartitions("_run", "text_sha256")
+            F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id")).alias("_least"),
+            F.sum("group_size").alias("group_size"), F.first("_range").alias("_range"),
+        ).withColumn("doc_id", F.col("_least.doc_id")).drop("_least")
         # What is left of the origin is the run's own number.
         keyed = keyed.withColumn("_origin", F.col("_run").cast("bigint"))
     return keyed.select("text_sha256", "check", F.col("doc_id").alias("keep_id"), "group_size")

@@ -73,6 +73,16 @@ def test_exact_duplicates(odd):
     assert exact.exact_duplicates(odd.limit(0)).count() == 0
 
 
+def test_digest_runs_travel_whole_and_are_merged_in_order(odd):
+    merged = exact.merge_runs(exact.digests(odd), rounds=3)
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    physical = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("HashAggregate") == 0 and physical.count("hashpartitioning(_run#") == 3 == len(
+        re.findall(r"hashpartitioning\(_run#\d+, \d+\)", physical)
+    )
+    assert len(re.findall(r"Sort \[_run#\d+ ASC NULLS FIRST, text_sha256#", physical)) == 3
+
+
 def test_trie_join_finds_every_near_pair():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 2**63, 40, dtype=np.uint64)
