@@ -62,12 +62,15 @@ def split_name(name: str, counts: np.ndarray, total: float) -> list[str]:
 
     An unknown word costs more with every letter, so a name without known
     words stays whole.  The name itself counts as a word only as often as other
-    domain names have it.
+    domain names have it.  A run of more than 63 letters, which no part of a
+    host name may have, also stays whole.
     """
+    if len(name) > 63:
+        return [name]
     best: list[tuple[float, int]] = [(0.0, 0)]
     for end in range(1, len(name) + 1):
         options = []
-        for start in range(max(0, end - 24), end):
+        for start in range(end):
             word = name[start:end]
             seen = counts[_cell(word)] - (word == name) if len(word) > 1 else 0
             options.append((best[start][0] + (np.log(seen / total) if seen > 0 else -np.log(total) - 2.5 * len(word)), start))

@@ -213,3 +213,13 @@ def test_empty_training_gives_neutral_scores(spark, odd):
     labels = spark.createDataFrame([], "doc_id bigint, quality int")
     weights = quality.train_quality(odd, labels, F.lit(True))
     assert {r[0] for r in odd.select(quality.quality_score(F.col("text"), weights)).collect()} == {0.5}
+
+
+def test_long_names_are_split_at_words_only():
+    counts = np.zeros(urlfilter.CELLS + 1)
+    for word in ("internationalization", "casino", "win"):
+        counts[urlfilter._cell(word)] = 50
+    split = lambda name: urlfilter.split_name(name, counts, 10_000.0)
+    assert split("internationalizationcasinowin") == ["internationalization", "casino", "win"]
+    unknown = "qwertzuiopasdfghjklyxcvbnmqwertz"
+    assert split(unknown) == [unknown] and split("casino" * 11) == ["casino" * 11]
