@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from adpulse.plans import analytics, approx, engagement, load, merge, quality, reports, restatement, upkeep, warehouse
+from adpulse.plans import analytics, approx, engagement, history, load, merge, quality, reports, restatement, upkeep, warehouse
 from adpulse.runtime import checkpoint_dir, scratch_path
 from adpulse.sinks import write_csv, write_json
 from adpulse.sources.feed import parse_feed
@@ -68,6 +68,11 @@ def campaign_dimension(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def campaign_history(spark: SparkSession, root: str) -> DataFrame:
+    campaigns = load_table(spark, root, "campaigns")
+    return _written(spark, "campaign_history", history.campaign_history(campaigns, warehouse.advertiser_dimension(campaigns)))
+
+
 def user_dimension(spark: SparkSession, root: str) -> DataFrame:
     users = load_table(spark, root, "users")
     return _written(spark, "users", warehouse.user_dimension(users), rejected=warehouse.user_rejects(users))
@@ -244,6 +249,10 @@ def campaign_reach_growth(spark: SparkSession, root: str) -> DataFrame:
     return analytics.campaign_reach_growth(_wh(spark, root))
 
 
+def ctr_by_exposure(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.ctr_by_exposure(_wh(spark, root))
+
+
 def targeting_match_ctr(spark: SparkSession, root: str) -> DataFrame:
     return analytics.targeting_match_ctr(_wh(spark, root))
 

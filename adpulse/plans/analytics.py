@@ -12,6 +12,7 @@ from adpulse.functions.text import fold, second_part
 from adpulse.operators.running import first_crossing
 from adpulse.operators.topk import top_per_group
 from adpulse.plans.warehouse import Warehouse
+from adpulse.runtime import checkpoint_dir
 
 
 def with_clicked(facts: DataFrame, clicks: DataFrame) -> DataFrame:
@@ -261,6 +262,29 @@ def campaign_reach_growth(wh: Warehouse) -> DataFrame:
     return daily.withColumn("reach", F.sum("new_users").over(so_far))
 
 
+def ctr_by_exposure(wh: Warehouse, last: int = 10) -> DataFrame:
+    """Click-through rate of each campaign's first, second, ... impression to the same user.
+
+    ``last`` stands for that exposure and every later one.  Only the exposures
+    before it are ranked, so that a user with very many impressions sends a few
+    rows per task; the rest is what the campaign's totals leave over.
+    """
+    checkpoint_dir(wh.ad_events.sparkSession)
+    rows = with_clicked(wh.ad_events, wh.flagged_clicks).select(
+        "campaign_id", "user_id", "event_time", "event_id", "clicked"
+    ).checkpoint()
+    counts = [F.count(F.lit(1)).alias("n"), F.sum("clicked").alias("c")]
+    ranked = top_per_group(rows, ["campaign_id", "user_id"], ["event_time", "event_id"], last - 1, "exposure")
+    early = ranked.groupBy("campaign_id", "exposure").agg(*counts)
+    totals = rows.groupBy("campaign_id").agg(*counts).select("campaign_id", F.lit(last).alias("exposure"), "n", "c")
+    own = F.struct("exposure", "n", "c")
+    taken = F.struct(F.lit(last).alias("exposure"), (-F.col("n")).alias("n"), (-F.col("c")).alias("c"))
+    parts = early.select("campaign_id", F.inline(F.array(own, taken)).alias("exposure", "n", "c")).unionByName(totals)
+    return parts.groupBy("campaign_id", "exposure").agg(
+        F.sum("n").alias("impressions"), F.sum("c").alias("clicked")
+    ).where("impressions > 0").withColumn("ctr", ratio(F.col("clicked"), F.col("impressions")))
+
+
 #: Spark SQL over the stored tables: which interest groups each advertiser reaches, and at what cost.
 #: Impressions are added up per advertiser and user before the user's interests multiply them.
 INTEREST_AUDIENCE_QUERY = """
@@ -582,6 +606,17 @@ FROM days d JOIN firsts f USING (campaign_id, user_id)
 GROUP BY d.campaign_id, d.event_date
 """
 
+CTR_BY_EXPOSURE_SQL = """
+SELECT campaign_id, least(k, 10)::INT AS exposure, count(*) AS impressions, count(*) FILTER (clicked) AS clicked,
+       count(*) FILTER (clicked) / count(*) AS ctr
+FROM (
+  SELECT campaign_id, event_id IN (SELECT event_id FROM stored_clicks) AS clicked,
+         row_number() OVER (PARTITION BY campaign_id, user_id ORDER BY event_time, event_id) AS k
+  FROM stored_ad_events
+)
+GROUP BY 1, 2
+"""
+
 INTEREST_AUDIENCE_SQL = """
 SELECT a.advertiser_id, a.advertiser_name, g.interest, count(DISTINCT e.user_id) AS users, count(*) AS impressions,
        count(*) FILTER (e.event_id IN (SELECT event_id FROM stored_clicks)) AS clicked,

@@ -109,18 +109,21 @@ def check_campaigns(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
     return lines.withColumn("reason", _first_failure(checks))
 
 
-def campaign_dimension(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
-    """First valid line per campaign_id, with the resolved advertiser_id."""
-    ok = check_campaigns(campaigns, advertisers).where(F.col("reason").isNull())
-    first = first_per_key(ok, ["campaign_id"], ["line_no"])
-    return first.select(
+def accepted_campaigns(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """Every valid campaign line with the resolved advertiser_id, in the columns of the table and its ``line_no``."""
+    return check_campaigns(campaigns, advertisers).where(F.col("reason").isNull()).select(
         F.col("campaign_id").cast("int"),
         F.col("_adv_id").cast("int").alias("advertiser_id"),
         "campaign_name", "start_date", "end_date", "targeting_criteria", "ad_slot_size",
-        F.col("budget").cast(S.CAMPAIGN_MONEY), F.col("remaining_budget").cast(S.CAMPAIGN_MONEY),
+        F.col("budget").cast(S.CAMPAIGN_MONEY), F.col("remaining_budget").cast(S.CAMPAIGN_MONEY), "line_no",
     )
 
 
+def campaign_dimension(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
+    """First valid line per campaign_id, with the resolved advertiser_id."""
+    return first_per_key(accepted_campaigns(campaigns, advertisers), ["campaign_id"], ["line_no"]).drop("line_no")
+
+
 def campaign_rejects(campaigns: DataFrame, advertisers: DataFrame) -> DataFrame:
     bad = check_campaigns(campaigns, advertisers).where(F.col("reason").isNotNull())
     return bad.select(
@@ -247,10 +250,11 @@ def check_impressions(
     """Each row as it would be stored, with its click, its place in ``order`` and the reason if it is rejected.
 
     Written once, this serves the stored impressions, their clicks and the
-    rejected rows, so that a load validates its log only once.
+    rejected rows, so that a load validates its log only once.  With the
+    delivered ``campaign_name`` beside them, rejected rows can be checked again.
     """
     checked = validate_impressions(rows, campaigns, campaign_dim, user_dim)
-    return checked.select(*FACT_COLUMNS, "was_clicked", "click_time", order, "reason")
+    return checked.select(*FACT_COLUMNS, "campaign_name", "was_clicked", "click_time", order, "reason")
 
 
 def accepted_impressions(checked: DataFrame, order: str = "received_at") -> DataFrame:

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from adpulse import catalog
-from adpulse.plans import analytics, engagement, load, quality, reports, restatement, warehouse
+from adpulse.plans import analytics, engagement, history, load, quality, reports, restatement, warehouse
 from adpulse.plans.warehouse import STORED_TABLES_SQL, build_warehouse
 from adpulse.sources.tables import RawInputs
 
@@ -77,6 +77,7 @@ def test_clicks_as_a_multiset(both):
     (analytics.high_frequency_traffic, analytics.HIGH_FREQUENCY_TRAFFIC_SQL, ["user_id"]),
     (analytics.budget_exhaustion_time, analytics.BUDGET_EXHAUSTION_TIME_SQL, ["campaign_id"]),
     (analytics.campaign_frequency_distribution, analytics.CAMPAIGN_FREQUENCY_DISTRIBUTION_SQL, ["campaign_id", "frequency"]),
+    (analytics.ctr_by_exposure, analytics.CTR_BY_EXPOSURE_SQL, ["campaign_id", "exposure"]),
     (analytics.campaign_reach_growth, analytics.CAMPAIGN_REACH_GROWTH_SQL, ["campaign_id", "event_date"]),
 ])
 def test_report(both, fn, sql, key):
@@ -95,6 +96,7 @@ def raw_con(data_root):
 
 @pytest.mark.parametrize("job,sql,key", [
     ("rejected_rows", _over_stored(warehouse.REJECTED_ROWS_SQL), None),
+    ("campaign_history", _over_stored(history.CAMPAIGN_HISTORY_SQL), ["campaign_id", "version"]),
     ("advertiser_name_variants", _over_stored(warehouse.ADVERTISER_NAME_VARIANTS_SQL), ["advertiser_name"]),
     ("erase_users_cascade", _over_stored(analytics.ERASE_USERS_CASCADE_SQL), ["user_id", "interest"]),
     ("interest_audience", _over_stored(analytics.INTEREST_AUDIENCE_SQL), ["advertiser_id", "interest"]),
