@@ -3,9 +3,11 @@
 The vocabulary in use never merges across white space, so a text's ids are the
 ids of its words in order.  Documents are dealt into blocks of bounded size.
 Each block sends the list of its distinct words to the word table, where every
-distinct word of the corpus is encoded once, and gets the ids back in list
-order; the block then puts the ids in place by word position.  Texts, word
-lists and ids travel compressed, a few bytes per word.
+distinct word is encoded once for each span of blocks, and gets the ids back in
+list order; the block then puts the ids in place by word position.  Texts, word
+lists and ids travel compressed, a few bytes per word.  A span keeps both the
+parts of the word table and the lists that a part receives bounded, so the
+number of lists grows in proportion to the texts.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from pyspark.sql import DataFrame, functions as F
 
 #: Bytes of text in one block of documents; a block is assembled by one task.
 BLOCK_BYTES = 32 << 20
+#: Blocks that share one word table (16 GB of text), and the most parts that the table has.
+SPAN_BLOCKS = 512
 #: White space of Unicode outside ASCII, which the tokenizer treats as a blank.
 _WIDE_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 #: Marks that often follow a word.
@@ -192,6 +196,7 @@ def encode(
     consume: Callable[[pa.RecordBatch], pa.RecordBatch] = _same,
     schema: str = "doc_id bigint, ids array<int>",
     block_bytes: int = BLOCK_BYTES,
+    span_blocks: int = SPAN_BLOCKS,
 ) -> DataFrame:
     """Encode every whole text: one row ``(doc_id, ids)`` per input row.
 
@@ -201,6 +206,7 @@ def encode(
     counts as empty and has no ids; rows with a null or repeated id are each
     encoded; other columns are not read.  ``consume`` may turn each batch of
     ids into something smaller, of the given schema, before it leaves the task.
+    Each block is assembled in a partition of its own.
     """
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -211,10 +217,11 @@ def encode(
     packed = (
         rows.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int").alias("block"))
         .mapInArrow(_deal_blocks, "block int, docs binary")
-        .repartition(blocks, "block")
+        .repartitionById(blocks, "block")
     )
-    words = packed.mapInArrow(_list_words(blocks), "block int, bucket int, words binary")
-    coded = words.groupBy("bucket").applyInArrow(_encode_words(tokenizer), "block int, coded binary")
+    words = packed.mapInArrow(_list_words(min(blocks, span_blocks)), "block int, bucket int, words binary")
+    shared = words.groupBy("bucket", F.floor(F.col("block") / span_blocks).alias("span"))
+    coded = shared.applyInArrow(_encode_words(tokenizer), "block int, coded binary").repartitionById(blocks, "block")
     target = to_arrow_schema(StructType.fromDDL(schema))
     return packed.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(_place_ids(consume, target), schema)
 
