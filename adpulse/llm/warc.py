@@ -22,7 +22,7 @@ from adpulse.runtime import scratch_path
 #: Start of a gzip member: magic, deflate, and the flags that a plain header may have.
 _MEMBER = re.compile(rb"\x1f\x8b\x08[\x00-\x1f]")
 #: Size of the byte ranges that reading tasks own, and of the pieces they read.
-RANGE_BYTES, READ_BYTES = 16 << 20, 1 << 20
+RANGE_BYTES, READ_BYTES = 16 << 20, 64 << 10
 _NOT_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -113,43 +113,49 @@ def write_warcs(
     return rows.mapInArrow(write, "path string, bytes bigint").checkpoint()
 
 
-def read_range(file, start: int, end: int, size: int) -> Iterator[bytes]:
+def read_range(file, start: int, end: int) -> Iterator[bytes]:
     """Decode the records of a gzip archive whose first byte lies in ``[start, end)``.
 
     Gzip's magic may also occur by chance inside compressed data.  So each
     candidate in the range is decoded, and taken as a record only if a WARC
     header comes out; from there on, the members follow each other.
     """
-    place = start
+    file.seek(start)
+    place, ahead = start, b""  # ``ahead`` holds what has been read from ``place`` on
     while place < end:
-        file.seek(place)
-        window = file.read(min(READ_BYTES, size - place))
-        found = _MEMBER.search(window)
-        if not found:
-            place += max(1, len(window) - 3)
-            if len(window) < 4:
+        if len(ahead) < 4:
+            more = file.read(READ_BYTES)
+            if not more:
                 return
+            ahead += more
+        found = _MEMBER.search(ahead)
+        if not found:
+            place, ahead = place + max(0, len(ahead) - 3), ahead[-3:]
             continue
-        place += found.start()
+        place, ahead = place + found.start(), ahead[found.start() :]
         while place < end:
-            member = _read_member(file, place)
+            member = _read_member(file, ahead)
             if member is None:  # magic by chance, or damage: look on behind it
-                place += 1
+                place, ahead = place + 1, ahead[1:]
+                file.seek(place + len(ahead))
                 break
-            data, place = member
+            data, length, ahead = member
+            place += length
             yield data
 
 
-def _read_member(file, place: int) -> tuple[bytes, int] | None:
-    """The content of the record whose member starts at ``place``, and the place behind it; None if there is none."""
-    file.seek(place)
-    decoder, parts, checked = zlib.decompressobj(31), [], False
+def _read_member(file, ahead: bytes) -> tuple[bytes, int, bytes] | None:
+    """The record at the start of ``ahead`` and the file behind it: its content, its length there and what was read beyond it.
+
+    None if there is no record.
+    """
+    decoder, parts, checked, taken = zlib.decompressobj(31), [], False, 0
     try:
         while not decoder.eof:
-            data = file.read(64 << 10)
+            data = ahead if ahead and not taken else file.read(READ_BYTES)
             if not data:
                 return None
-            place += len(data)
+            taken += len(data)
             parts.append(decoder.decompress(data))
             if not checked and len(start := b"".join(parts)) >= 5:
                 if not start.startswith(b"WARC/"):
@@ -157,7 +163,8 @@ def _read_member(file, place: int) -> tuple[bytes, int] | None:
                 checked = True
     except zlib.error:
         return None
-    return (b"".join(parts), place - len(decoder.unused_data)) if checked else None
+    rest = decoder.unused_data
+    return (b"".join(parts), taken - len(rest), rest) if checked else None
 
 
 def read_warcs(spark: SparkSession, files: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -182,7 +189,7 @@ def read_warcs(spark: SparkSession, files: DataFrame, folder: str, range_bytes:
             for path, size, start in zip(*(batch[c].to_pylist() for c in ("path", "bytes", "start"))):
                 rows, held = [], 0
                 with store.open_input_file(path) as file:
-                    for data in read_range(file, start, min(size, start + range_bytes), size):
+                    for data in read_range(file, start, min(size, start + range_bytes)):
                         rows.append(parse_record(data))
                         held += len(data)
                         if held > 8 << 20:

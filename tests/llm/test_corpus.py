@@ -48,6 +48,17 @@ def test_encoding_equals_the_library_both_ways(spark, odd, tokenizer):
     assert bpe.encode(odd.limit(0), tokenizer).count() == 0
 
 
+def test_many_blocks_with_several_word_tables_encode_alike(spark, tokenizer):
+    texts = [(i, f"{PROSE} number {i} of {i % 7}") for i in range(300)]
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string")
+    whole = {r.doc_id: r.ids for r in bpe.encode(docs, tokenizer).collect()}
+    cut = bpe.encode(docs, tokenizer, block_bytes=4_000, span_blocks=3)
+    assert {r.doc_id: r.ids for r in cut.collect()} == whole and len(whole) == 300
+    # Each block is put together by a task of its own.
+    tasks = cut.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert tasks == sum(len(text) for _, text in texts) // 4_000 + 1
+
+
 def test_packing_places_every_id_once(odd, tokenizer):
     _, ids = ids_of(tokenizer)
     whole = {i: np.array([*x, 2], "<u4") for i, x in ids.items()}
@@ -144,6 +155,32 @@ def test_archives_round_trip(spark, tmp_path):
         assert row.payload is None or bytes(row.payload) == body
 
 
+def test_archives_are_read_about_once(tmp_path):
+    class Counted:
+        """A file that counts the bytes read from it."""
+
+        def __init__(self, file):
+            self.file, self.seek, self.total = file, file.seek, 0
+
+        def read(self, size):
+            data = self.file.read(size)
+            self.total += len(data)
+            return data
+
+    rng = np.random.default_rng(4)
+    members = [warc.format_record(f"urn:page:{i}", "u", rng.bytes(int(n)), None) for i, n in enumerate(rng.integers(0, 3_000, 2_000))]
+    junk = b"\x1f\x8b\x08\x00 no member " * 3  # made up: magic without a member, between two records
+    path, size = tmp_path / "a.warc.gz", sum(map(len, members)) + len(junk)
+    path.write_bytes(b"".join([*members[:500], junk, *members[500:]]))
+    step, found, read = 1 << 20, [], 0
+    for start in range(0, size, step):
+        with open(path, "rb") as file:
+            counted = Counted(file)
+            found += [warc.parse_record(x)["record_id"] for x in warc.read_range(counted, start, min(size, start + step))]
+            read += counted.total
+    assert found == [f"urn:page:{i}" for i in range(2_000)] and read < 1.5 * size
+
+
 def test_url_rules_and_hidden_words(spark):
     hosts = ["cheap-pills.info", "news.info", "garden.info", "cheap.info"] * 20 + ["cheappills.info"]
     urls = [f"http://{h}/a" for h in hosts] + ["https://X.Example.NET/en/1?q", "http://a.net", None, "no address"]
