@@ -71,10 +71,10 @@ def unresolved_campaign_names(ad_events: DataFrame, campaigns: DataFrame) -> Dat
 def duplicate_event_report(ad_events: DataFrame) -> DataFrame:
     """Event ids delivered more than once: copies, distinct versions, first and last arrival.
 
-    Two aggregations: identical rows collapse first (map-side), then per id.
+    Rows of one id that arrived at the same moment are copies of each other, so
+    only the ids and arrival times are read.  Copies collapse first (map-side), then versions per id.
     """
-    cols = ad_events.columns
-    versions = ad_events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = ad_events.groupBy("event_id", "received_at").agg(F.count(F.lit(1)).alias("_copies"))
     per_id = versions.groupBy("event_id").agg(
         F.sum("_copies").cast("bigint").alias("copies"),
         F.count(F.lit(1)).cast("bigint").alias("versions"),

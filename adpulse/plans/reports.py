@@ -83,9 +83,13 @@ def campaign_cpc_cpm(wh: Warehouse) -> DataFrame:
 
 
 def top_locations_by_revenue(wh: Warehouse, k: int = 10) -> DataFrame:
-    """The k impression-location groups (case and accents ignored) with the most revenue."""
-    agg = wh.ad_events.groupBy(fold(F.col("location")).alias("_k")).agg(
-        F.min("location").alias("location"), F.sum("ad_revenue").alias("rev")
+    """The k impression-location groups (case and accents ignored) with the most revenue.
+
+    Impressions are added up by exact spelling first, so only spellings are compared without case and accents.
+    """
+    spellings = wh.ad_events.groupBy("location").agg(F.sum("ad_revenue").alias("rev"))
+    agg = spellings.groupBy(fold(F.col("location")).alias("_k")).agg(
+        F.min("location").alias("location"), F.sum("rev").alias("rev")
     )
     out = agg.select("location", F.round("rev", 2).cast(S.TOTAL_MONEY).alias("total_revenue"))
     return out.orderBy(F.desc_nulls_last("total_revenue"), "location").limit(k)
