@@ -10,13 +10,15 @@ one-to-one join on a unique key and no row explosion.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from adpulse import schemas as S
 from adpulse.functions.numeric import round_ratio
 from adpulse.functions.text import fold
 from adpulse.plans.warehouse import Warehouse
+from adpulse.runtime import checkpoint_dir
 
 
 def click_counts(clicks: DataFrame) -> DataFrame:
@@ -31,11 +33,40 @@ def paired_impressions(facts: DataFrame, clicks: DataFrame) -> DataFrame:
     return joined.withColumn("click_rows", rows).withColumn("pairs", F.greatest(rows, F.lit(1)).cast("bigint"))
 
 
+def _sums() -> list[Column]:
+    """What the reports add up: pairs, click rows, the cost of all pairs and the revenue of the impressions."""
+    cost = F.col("ad_cost") * F.col("pairs").cast("decimal(12,0)")
+    return [
+        F.sum("pairs").alias("impressions"), F.sum("click_rows").alias("clicks"),
+        F.sum(cost).alias("cost"), F.sum("ad_revenue").alias("revenue"),
+    ]
+
+
+#: The columns by which the reports add up impressions.
+TOTAL_KEYS = ("campaign_id", "user_id", "device", "location")
+
+
+def with_totals(wh: Warehouse) -> Warehouse:
+    """The same tables with the reports' sums by every key, counted in one pass over the impressions."""
+    checkpoint_dir(wh.ad_events.sparkSession)
+    paired = paired_impressions(wh.ad_events, wh.flagged_clicks)
+    by = F.coalesce(*[F.when(F.grouping(key) == 0, F.lit(key)) for key in TOTAL_KEYS]).alias("by")
+    totals = paired.groupingSets([[F.col(key)] for key in TOTAL_KEYS], *TOTAL_KEYS).agg(by, *_sums())
+    return replace(wh, totals=totals.checkpoint())
+
+
+def _totals_by(wh: Warehouse, key: str) -> DataFrame:
+    if wh.totals is None:
+        return paired_impressions(wh.ad_events, wh.flagged_clicks).groupBy(key).agg(*_sums())
+    return wh.totals.where(F.col("by") == key).select(key, "impressions", "clicks", "cost", "revenue")
+
+
 def _ctr_by_campaign(paired: DataFrame, campaigns: DataFrame) -> DataFrame:
-    agg = paired.groupBy("campaign_id").agg(
-        F.sum("pairs").alias("impressions"), F.sum("click_rows").alias("clicks")
-    )
-    return agg.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id").select(
+    return _campaign_ctr(paired.groupBy("campaign_id").agg(*_sums()), campaigns)
+
+
+def _campaign_ctr(sums: DataFrame, campaigns: DataFrame) -> DataFrame:
+    return sums.join(campaigns.select("campaign_id", "campaign_name"), "campaign_id").select(
         "campaign_id", "campaign_name", F.col("impressions").cast("bigint"), F.col("clicks").cast("bigint"),
         round_ratio(F.col("clicks"), F.col("impressions")).alias("ctr"),
     )
@@ -43,19 +74,15 @@ def _ctr_by_campaign(paired: DataFrame, campaigns: DataFrame) -> DataFrame:
 
 def top_campaigns_by_ctr(wh: Warehouse, k: int = 5) -> DataFrame:
     """The k campaigns with the highest rounded CTR (ties: lower campaign_id)."""
-    out = _ctr_by_campaign(paired_impressions(wh.ad_events, wh.flagged_clicks), wh.campaigns)
+    out = _campaign_ctr(_totals_by(wh, "campaign_id"), wh.campaigns)
     return out.orderBy(F.desc("ctr"), "campaign_id").limit(k)
 
 
 def top_advertisers_by_spend(wh: Warehouse, k: int = 10) -> DataFrame:
     """The k advertisers with the largest spend over impression-click pairs."""
-    paired = paired_impressions(wh.ad_events, wh.flagged_clicks).join(
-        wh.campaigns.select("campaign_id", "advertiser_id"), "campaign_id"
-    )
-    agg = paired.groupBy("advertiser_id").agg(
-        F.sum(F.col("ad_cost") * F.col("pairs").cast("decimal(12,0)")).alias("spent"),
-        F.sum("pairs").alias("impressions"),
-        F.sum("click_rows").alias("clicks"),
+    per_campaign = _totals_by(wh, "campaign_id").join(wh.campaigns.select("campaign_id", "advertiser_id"), "campaign_id")
+    agg = per_campaign.groupBy("advertiser_id").agg(
+        F.sum("cost").alias("spent"), F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks")
     )
     out = agg.join(wh.advertisers, "advertiser_id").select(
         F.col("advertiser_id").cast("int"), "advertiser_name",
@@ -67,14 +94,8 @@ def top_advertisers_by_spend(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def campaign_cpc_cpm(wh: Warehouse) -> DataFrame:
     """Cost per click (null without clicks) and per thousand impressions, per campaign."""
-    paired = paired_impressions(wh.ad_events, wh.flagged_clicks)
-    agg = paired.groupBy("campaign_id").agg(
-        F.sum(F.col("ad_cost") * F.col("pairs").cast("decimal(12,0)")).alias("cost"),
-        F.sum("pairs").alias("impressions"),
-        F.sum("click_rows").alias("clicks"),
-    )
     cost = F.col("cost").cast("decimal(24,2)")
-    out = agg.join(wh.campaigns.select("campaign_id", "campaign_name"), "campaign_id").select(
+    out = _totals_by(wh, "campaign_id").join(wh.campaigns.select("campaign_id", "campaign_name"), "campaign_id").select(
         "campaign_id", "campaign_name",
         F.round(F.try_divide(cost, F.col("clicks").cast("decimal(20,0)")), 4).cast("double").alias("avg_cpc"),
         F.round(F.try_divide(cost * F.lit(1000), F.col("impressions").cast("decimal(20,0)")), 4).cast("double").alias("avg_cpm"),
@@ -87,9 +108,12 @@ def top_locations_by_revenue(wh: Warehouse, k: int = 10) -> DataFrame:
 
     Impressions are added up by exact spelling first, so only spellings are compared without case and accents.
     """
-    spellings = wh.ad_events.groupBy("location").agg(F.sum("ad_revenue").alias("rev"))
+    if wh.totals is None:
+        spellings = wh.ad_events.groupBy("location").agg(F.sum("ad_revenue").alias("revenue"))
+    else:
+        spellings = _totals_by(wh, "location")
     agg = spellings.groupBy(fold(F.col("location")).alias("_k")).agg(
-        F.min("location").alias("location"), F.sum("rev").alias("rev")
+        F.min("location").alias("location"), F.sum("revenue").alias("rev")
     )
     out = agg.select("location", F.round("rev", 2).cast(S.TOTAL_MONEY).alias("total_revenue"))
     return out.orderBy(F.desc_nulls_last("total_revenue"), "location").limit(k)
@@ -97,12 +121,11 @@ def top_locations_by_revenue(wh: Warehouse, k: int = 10) -> DataFrame:
 
 def top_users_by_clicks(wh: Warehouse, k: int = 10) -> DataFrame:
     """The k users with the most click rows, with their home profile."""
-    per_user = (
-        wh.ad_events.select("event_id", "user_id")
-        .join(click_counts(wh.flagged_clicks), "event_id")
-        .groupBy("user_id")
-        .agg(F.sum("click_rows").alias("clicks"))
-    )
+    if wh.totals is None:
+        clicked = wh.ad_events.select("event_id", "user_id").join(click_counts(wh.flagged_clicks), "event_id")
+        per_user = clicked.groupBy("user_id").agg(F.sum("click_rows").alias("clicks"))
+    else:
+        per_user = _totals_by(wh, "user_id").where("clicks > 0")
     out = per_user.join(wh.users, "user_id").select(
         "user_id", "age", "gender", "location", F.col("clicks").cast("bigint")
     )
@@ -121,9 +144,7 @@ def campaigns_near_budget_limit(wh: Warehouse, threshold: str = "0.8") -> DataFr
 
 def device_ctr(wh: Warehouse) -> DataFrame:
     """CTR per device."""
-    paired = paired_impressions(wh.ad_events, wh.flagged_clicks)
-    agg = paired.groupBy("device").agg(F.sum("pairs").alias("impressions"), F.sum("click_rows").alias("clicks"))
-    return agg.select(
+    return _totals_by(wh, "device").select(
         "device", F.col("impressions").cast("bigint"), F.col("clicks").cast("bigint"),
         round_ratio(F.col("clicks"), F.col("impressions")).alias("ctr"),
     )
@@ -151,9 +172,11 @@ REPORTS = {
 def report_bundle(wh: Warehouse, out_dir: str) -> DataFrame:
     """Write each report as CSV (with header, also when empty) under ``out_dir``/name.
 
-    Returns one row per report with the number of rows written.
+    The impressions are read once for all reports.  Returns one row per report
+    with the number of rows written.
     """
     spark = wh.ad_events.sparkSession
+    wh = with_totals(wh)
     counts = []
     for name, fn in REPORTS.items():
         path = f"{out_dir.rstrip('/')}/{name}"

@@ -314,7 +314,8 @@ class Warehouse:
 
     ``flagged_clicks`` may also hold clicks of impressions that are not stored.
     Reports that join clicks to ``ad_events`` read it, so that the log is not
-    validated a second time only to limit the clicks.
+    validated a second time only to limit the clicks.  ``totals`` may hold the
+    sums that the campaign reports share, once they have been counted.
     """
 
     advertisers: DataFrame
@@ -324,6 +325,7 @@ class Warehouse:
     ad_events: DataFrame
     clicks: DataFrame
     flagged_clicks: DataFrame
+    totals: DataFrame | None = None
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)

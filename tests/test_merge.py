@@ -78,6 +78,16 @@ def test_report_bundle_writes_what_each_report_returns(spark, merged, tmp_path):
         assert header == report(wh).columns
 
 
+def test_reports_over_shared_totals_do_not_read_the_impressions(spark, merged):
+    wh = load.stored_warehouse(spark, merged[0])
+    counted = reports.with_totals(wh)
+    for name, report in reports.REPORTS.items():
+        shared = report(counted)
+        # Some reports state no order of their rows.
+        assert shared.dtypes == report(wh).dtypes and sorted(shared.collect()) == sorted(report(wh).collect()), name
+        assert not any(f"/{table}/" in path for path in shared.inputFiles() for table in ("ad_events", "clicks")), name
+
+
 def test_click_report_validates_the_log_once(spark, tiny):
     plan = catalog.top_campaigns_by_ctr(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("device outside Mobile") == 1
