@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, functions as F
 
 from adpulse import schemas as S
 
 
 def approx_distinct_users_per_campaign(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ reach per campaign."""
+    """HyperLogLog reach per campaign.
+
+    These sketches grow with the users that they have seen.  Those of
+    ``approx_count_distinct`` have their full size from the first user on, and
+    every task would hold one for each of many campaigns.
+    """
+    size = math.ceil(2 * math.log2(1.04 / rsd))
     return facts.groupBy("campaign_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("reach_estimate"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", size)).cast("bigint").alias("reach_estimate"),
         F.count(F.lit(1)).cast("bigint").alias("impressions"),
     )
 
