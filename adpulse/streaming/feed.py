@@ -1,10 +1,10 @@
 """Continuous parsing of delivered impression CSV files.
 
-Delivered files land as line tables (file_name, line_no, line), one file per
-delivery.  The stream takes one delivery per micro-batch in landing order,
-parses it with the batch parser, and writes typed rows and rejected lines to
-batch-keyed tables; the checkpoint records which files are done, so a
-restarted stream never reads a finished file again.
+Each delivered file lands as a published batch of a line table (file_name,
+line_no, line), so that many tasks can parse a large file.  The stream takes one
+delivery per micro-batch in landing order, parses it once with the batch parser,
+and writes typed rows and rejected lines to batch-keyed tables; the checkpoint
+records which files are done, so a restarted stream never reads a finished file again.
 """
 
 from __future__ import annotations
@@ -12,24 +12,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.sources.feed import parse_feed
-from adpulse.streaming.store import read_batches, write_batch
+from adpulse.sources.feed import bad_lines, good_rows, parse_lines
+from adpulse.streaming.store import follow_batches, read_batches, write_batch
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
 def _feed_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
-    good, bad = parse_feed(batch)
-    write_batch(good, f"{out_root}/rows", batch_id)
-    write_batch(bad, f"{out_root}/rejects", batch_id)
+    lines = parse_lines(batch).persist()
+    try:
+        write_batch(good_rows(lines), f"{out_root}/rows", batch_id)
+        write_batch(bad_lines(lines), f"{out_root}/rejects", batch_id)
+    finally:
+        lines.unpersist()
 
 
 def start_feed_ingest(spark: SparkSession, landing: str, out_root: str, available_now: bool = True) -> StreamingQuery:
-    stream = spark.readStream.schema(FEED_LINE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{landing.rstrip('/')}/*")
-    w = stream.writeStream.foreachBatch(lambda df, bid: _feed_batch(df, bid, out_root)).option(
-        "checkpointLocation", f"{out_root}/_checkpoint"
+    return follow_batches(
+        spark, landing, FEED_LINE_SCHEMA, f"{out_root}/_checkpoint", lambda df, bid: _feed_batch(df, bid, out_root), available_now
     )
-    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")).start()
 
 
 def parsed_rows(spark: SparkSession, out_root: str) -> DataFrame | None:
