@@ -34,6 +34,8 @@ from adpulse.runtime import scratch_path
 FILTER_BITS, PART_BITS = 26, 15
 #: Bytes of text that a task counts at once.
 SLICE_BYTES = 4 << 20
+#: Rows of counts that a task adds up before it sends them on.
+HELD_ROWS = 1 << 20
 _BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 _HASHED, _NAMED = "hash bigint, count bigint", "lang string, phrase string, words int, count bigint"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -163,14 +165,34 @@ def _count_growing(filters: list[np.ndarray], *how) -> Callable:
     return run
 
 
+def add_up(counts: Iterator[pa.RecordBatch], held_rows: int = HELD_ROWS) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of equal phrases, as far as ``held_rows`` rows hold them, so that common phrases are sent on once."""
+    held, rows = [], 0
+
+    def added() -> pa.Table:
+        sums = pa.Table.from_batches(held).group_by(["lang", "phrase", "words"]).aggregate([("count", "sum")])
+        return sums.rename_columns({"count_sum": "count"}).select(["lang", "phrase", "words", "count"])
+
+    for batch in counts:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > held_rows:
+            table = added()
+            held, rows = table.to_batches(), table.num_rows
+            if 2 * rows > held_rows:
+                yield from held
+                held, rows = [], 0
+    if held:
+        yield from added().to_batches()
+
+
 def _count_named(grown: np.ndarray, longest: int) -> Callable:
     packed = zlib.compress(grown.tobytes(), 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(zlib.decompress(packed), np.uint8)
-        for batch in batches:
-            for rows in _slices(batch, "text", SLICE_BYTES):
-                yield from count_named(Slice(rows["lang"], rows["text"]), bits, longest)
+        slices = (rows for batch in batches for rows in _slices(batch, "text", SLICE_BYTES))
+        yield from add_up(counts for rows in slices for counts in count_named(Slice(rows["lang"], rows["text"]), bits, longest))
 
     return run
 

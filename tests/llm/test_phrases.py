@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from adpulse.llm import phrases
@@ -63,3 +64,15 @@ def test_counts_are_exact_where_phrases_share_bits(spark):
 
 def test_no_texts(spark):
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string"), shards=1).count() == 0
+
+
+@pytest.mark.parametrize("held_rows", [0, 3, 100])
+def test_counts_of_one_task_are_added_up(held_rows):
+    parts = [pa.record_batch({"lang": ["en", "en", None], "phrase": ["a b", f"c {i}", "a b"], "words": [2, 2, 2], "count": [1, 2, 3]}) for i in range(4)]
+    sent = [row for batch in phrases.add_up(iter(parts), held_rows) for row in batch.to_pylist()]
+    total = {}
+    for row in sent:
+        key = row["lang"], row["phrase"], row["words"]
+        total[key] = total.get(key, 0) + row["count"]
+    assert total == {("en", "a b", 2): 4, (None, "a b", 2): 12, **{("en", f"c {i}", 2): 2 for i in range(4)}}
+    assert held_rows < 100 or len(sent) == len(total)
