@@ -89,6 +89,24 @@ def test_first_crossing_matches_running_sum(spark):
     assert got == want
 
 
+def test_first_crossing_orders_only_the_hours_that_may_hold_it(spark):
+    rnd = random.Random(5)
+    rows = [(i % 6, T0 + dt.timedelta(minutes=rnd.randint(0, 900)), i, rnd.choice([None, -30, -5, 9, 20]), 40 * (i % 6) - 20) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, ts timestamp_ntz, tie int, amount int, budget int")
+    found = first_crossing(df, "g", "ts", "tie", "amount", "budget", strict=True)
+    want = {}
+    for g in range(6):
+        total = 0
+        for n, (_, _, tie, amount, budget) in enumerate(sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], r[2]))):
+            total += amount or 0
+            if amount is not None and total > budget:
+                want[g] = (tie, total, n)
+                break
+    assert {r.g: (r.tie, r.running_sum, r.rows_before) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "_lrun" not in plan.split("Join Inner", 1)[1]
+
+
 def test_sessionize_keeps_sessions_whole_with_repeated_rows(spark):
     # Made-up rows: each impression delivered three times, so rows tie on (time, id).
     rows = []
