@@ -9,17 +9,17 @@ records which files are done, so a restarted stream never reads a finished file
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.sources.feed import bad_lines, good_rows, parse_lines
+from adpulse.sources.feed import bad_lines, good_rows, parse_lines, typed_line
 from adpulse.streaming.store import follow_batches, read_batches, write_batch
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string"
 
 
-def _feed_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
-    lines = parse_lines(batch).persist()
+def _feed_batch(batch: DataFrame, batch_id: int, out_root: str, row: Column) -> None:
+    lines = parse_lines(batch, row).persist()
     try:
         write_batch(good_rows(lines), f"{out_root}/rows", batch_id)
         write_batch(bad_lines(lines), f"{out_root}/rejects", batch_id)
@@ -28,8 +28,9 @@ def _feed_batch(batch: DataFrame, batch_id: int, out_root: str) -> None:
 
 
 def start_feed_ingest(spark: SparkSession, landing: str, out_root: str, available_now: bool = True) -> StreamingQuery:
+    row = typed_line()
     return follow_batches(
-        spark, landing, FEED_LINE_SCHEMA, f"{out_root}/_checkpoint", lambda df, bid: _feed_batch(df, bid, out_root), available_now
+        spark, landing, FEED_LINE_SCHEMA, f"{out_root}/_checkpoint", lambda df, bid: _feed_batch(df, bid, out_root, row), available_now
     )
 
 
