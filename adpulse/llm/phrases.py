@@ -36,6 +36,8 @@ FILTER_BITS, PART_BITS = 26, 15
 SLICE_BYTES = 4 << 20
 #: Rows of counts that a task adds up before it sends them on.
 HELD_ROWS = 1 << 20
+#: Partitions of the texts that a task of the last cycle reads in turn, so that it sends on a phrase of them all once.
+PARTS_PER_TASK = 4
 _BREAKS = "[.,;:!?\n\x0b\x0c\r]"
 _HASHED, _NAMED = "hash bigint, count bigint", "lang string, phrase string, words int, count bigint"
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -186,6 +188,12 @@ def add_up(counts: Iterator[pa.RecordBatch], held_rows: int = HELD_ROWS) -> Iter
         yield from added().to_batches()
 
 
+def in_longer_tasks(texts: DataFrame, parts: int) -> DataFrame:
+    """Have each task read up to ``PARTS_PER_TASK`` of the ``parts`` partitions, as long as every core has a task."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return texts.coalesce(cores * max(1, -(-parts // (cores * PARTS_PER_TASK))))
+
+
 def _count_named(grown: np.ndarray, longest: int) -> Callable:
     packed = zlib.compress(grown.tobytes(), 1)
 
@@ -228,7 +236,9 @@ def frequent_phrases(
         grown.append(grown[scan] | _bitmap(total.where(F.col("count") >= least), filter_bits))
         scan += 1
 
-    named = texts.mapInArrow(_count_named(grown[-1], longest), _NAMED)
+    # Each task that read the texts has written one file a shard.
+    parts = -(-len(words.inputFiles()) // shards)
+    named = in_longer_tasks(texts, parts).mapInArrow(_count_named(grown[-1], longest), _NAMED)
     counts = named.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
     counts.where((F.col("count") >= least) | (F.col("words") == 0)).write.parquet(f"{path}/frequent")
     return spark.read.parquet(f"{path}/frequent")

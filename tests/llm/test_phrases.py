@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -76,3 +77,14 @@ def test_counts_of_one_task_are_added_up(held_rows):
         total[key] = total.get(key, 0) + row["count"]
     assert total == {("en", "a b", 2): 4, (None, "a b", 2): 12, **{("en", f"c {i}", 2): 2 for i in range(4)}}
     assert held_rows < 100 or len(sent) == len(total)
+
+
+def test_the_last_count_sends_a_phrase_once_for_several_partitions(spark):
+    # Made up: the same two words in each of 64 partitions.
+    texts = spark.range(0, 64, 1, 64).selectExpr("'en' AS lang", "'red fox' AS text")
+    grown = np.full(1 << 12, 255, np.uint8)
+    sent = phrases.in_longer_tasks(texts, 64).mapInArrow(phrases._count_named(grown, 2), phrases._NAMED)
+    counts = [r["count"] for r in sent.where("phrase = 'red fox'").collect()]
+    cores = spark.sparkContext.defaultParallelism
+    assert sum(counts) == 64
+    assert cores <= len(counts) < 16 + cores
